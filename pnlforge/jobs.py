@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge import BACKFILL_DAYS, VAT_RATE
-from pnlforge.operators import advertising, catalog, costs, fees, fetches, ledger, pnl, summary
+from pnlforge.operators import (
+    advertising, catalog, costs, fees, fetches, forecast, ledger, pnl, reports, sketches, summary,
+)
+from pnlforge.plans import export, report_table
+from pnlforge.session import new_work_dir
 from pnlforge.sources import Landed
+from pnlforge.streaming import feeds
 
 
 def default_as_of(landed: Landed) -> dt.date:
@@ -213,3 +219,306 @@ def daily_pnl_corrected(spark: SparkSession, root: str, as_of=None,
                         vat_rate: float = VAT_RATE) -> DataFrame:
     """The report with storage charged once per SKU-day and always deducted."""
     return pnl.daily_pnl(_parts(spark, root, as_of)[1], vat_rate=vat_rate, corrected=True)
+
+
+# --- analyses of the report ------------------------------------------------------------
+
+def _report(spark: SparkSession, root: str, as_of=None):
+    landed, parts = _parts(spark, root, as_of)
+    return landed, parts, pnl.daily_pnl(parts)
+
+
+def payout_by_tenant_day(spark: SparkSession, root: str) -> DataFrame:
+    """Payout and earnings per processed seller-day."""
+    return reports.payout_by_tenant_day(_report(spark, root)[2])
+
+
+def tenant_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily commission rate, advertising share and margin per seller."""
+    return reports.tenant_daily_kpis(_report(spark, root)[2])
+
+
+def ad_cost_share_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """How each seller-day's allocated advertising splits across subjects."""
+    return reports.ad_cost_share_by_subject(_report(spark, root)[2])
+
+
+def monthly_pnl_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """The report rolled up to seller and calendar month."""
+    return reports.monthly_pnl_by_tenant(_report(spark, root)[2])
+
+
+def weekly_pnl_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """The report rolled up to seller, week (from Monday) and subject."""
+    return reports.weekly_pnl_by_subject(_report(spark, root)[2])
+
+
+def fee_breakdown_by_tenant_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly marketplace costs per seller by kind."""
+    return reports.fee_breakdown_by_tenant_month(_report(spark, root)[2])
+
+
+def top_profit_skus(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each seller's most profitable products over the processed period."""
+    return reports.top_profit_skus(_report(spark, root)[2], k)
+
+
+def loss_making_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold over the period at an overall loss."""
+    return reports.loss_making_skus(_report(spark, root)[2])
+
+
+def running_profit_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's cumulative profit day by day."""
+    return reports.running_profit_by_tenant(_report(spark, root)[2])
+
+
+def subject_margin_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's subjects ranked by profit margin."""
+    return reports.subject_margin_ranking(_report(spark, root)[2])
+
+
+def uncosted_sold_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold without a known unit cost."""
+    landed, parts, report = _report(spark, root)
+    return reports.uncosted_sold_skus(report, parts.unit_costs, landed.cost_sheet)
+
+
+def sku_ad_spend_vs_allocated(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's own ad spend against the share allocated to it."""
+    landed, parts, report = _report(spark, root)
+    spend = advertising.ad_spend_by_sku(landed.ad_stats, landed.ad_debits)
+    return reports.sku_ad_spend_vs_allocated(report, spend, parts.days)
+
+
+def storage_fee_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """How the report books each stored product's fee."""
+    _, parts = _parts(spark, root)
+    return reports.storage_fee_attribution(parts.summary, parts.storage,
+                                           pnl.unallocated_ad_days(parts))
+
+
+def net_sales_7day_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day average of each seller's daily net sales."""
+    return reports.net_sales_7day_avg(day_sales_total(spark, root))
+
+
+def day_over_day_sales_change(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net sales against the seller's previous processed day."""
+    return reports.day_over_day_sales_change(day_sales_total(spark, root))
+
+
+def daily_sales_forecast(spark: SparkSession, root: str, as_of=None,
+                         horizon: int = 14) -> DataFrame:
+    """Forecast of the last ``horizon`` processed days from the days before them."""
+    landed = Landed(spark, root)
+    run_date = _as_of(landed, as_of)
+    train_end = run_date - dt.timedelta(days=horizon + 1)
+    return forecast.daily_sales_forecast(day_sales_total(spark, root, run_date), train_end, horizon)
+
+
+def fee_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Seller-days whose fees stray from the seller's own recent history."""
+    return forecast.fee_anomaly_flags(_report(spark, root)[2])
+
+
+# --- analyses of the ledger facts -----------------------------------------------------
+
+def _facts(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return ledger.ledger_facts(Landed(spark, root).ledger_lines, keep)
+
+
+def operation_kind_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and landed amounts per seller, day and operation kind."""
+    keep = ("supplier_oper_name", "quantity", "retail_amount", "ppvz_for_pay", "delivery_rub",
+            "penalty")
+    return reports.operation_kind_totals(_facts(spark, root, keep))
+
+
+def return_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sold units that came back, per seller and product."""
+    return reports.return_rate_by_sku(_facts(spark, root, ("quantity",)))
+
+
+def logistics_cost_per_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Logistics cost per delivered or refused unit."""
+    return reports.logistics_cost_per_unit(_facts(spark, root))
+
+
+def brand_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales per seller and upper-cased brand."""
+    return reports.brand_sales_summary(_facts(spark, root, ("brand_name",)))
+
+
+def currency_mix_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """Report currencies of each seller's settlement lines."""
+    return reports.currency_mix_by_tenant(_facts(spark, root))
+
+
+def late_settlement_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose settlement date differs from the requested day."""
+    return reports.late_settlement_lines(_facts(spark, root))
+
+
+def size_mix_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """How sold units split across sizes per seller and subject."""
+    return reports.size_mix_by_subject(_facts(spark, root, ("ts_name", "quantity")))
+
+
+def penalty_lines_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """Fines charged per seller and month."""
+    return reports.penalty_lines_by_tenant(_facts(spark, root))
+
+
+def tenants_without_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers with landed data but no tax rate."""
+    landed = Landed(spark, root)
+    names = ["ledger_lines", "card_pages", "storage_charges", "intake_charges", "ad_debits",
+             "ad_stats", "cost_sheet", "fetch_log"]
+    return reports.tenants_without_rates({n: landed.table(n) for n in names},
+                                         landed.ledger_lines, landed.seller_rates)
+
+
+def approx_distinct_skus_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products sold per seller and month."""
+    return sketches.approx_distinct_skus_sold(_facts(spark, root))
+
+
+def approx_price_quantiles_by_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th-percentile sale price per seller and subject."""
+    return sketches.approx_price_quantiles_by_subject(
+        _facts(spark, root, ("retail_price_withdisc_rub",)))
+
+
+def heavy_hitter_skus(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
+    """Products holding at least ``support`` of all settlement lines."""
+    return sketches.heavy_hitter_skus(_facts(spark, root), support)
+
+
+def sampled_ledger_audit(spark: SparkSession, root: str, fraction: float = 0.01,
+                         seed: int = 17) -> DataFrame:
+    """A seeded random sample of settlement lines for manual audit."""
+    lines = Landed(spark, root).ledger_lines
+    sample = ledger.ledger_facts(sketches.sampled_ledger_audit(lines, fraction, seed))
+    return sample.select("rrd_id", "tenant", "load_day", "kind", "sku", "net_sales", "payable")
+
+
+# --- stored report: incremental runs, backfill, export ------------------------------------
+
+def previous_month_start(as_of: dt.date) -> dt.date:
+    """First day of the calendar month before ``as_of``'s month."""
+    first = as_of.replace(day=1)
+    return (first - dt.timedelta(days=1)).replace(day=1)
+
+
+def _stored_report(spark: SparkSession, landed: Landed, as_of: dt.date) -> DataFrame:
+    table = new_work_dir(spark, "report")
+    report_table.run_report(spark, landed, table, as_of)
+    return report_table.read_report(spark, table)
+
+
+def last_loaded_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest stored day per seller of a report last run a month and more ago."""
+    landed = Landed(spark, root)
+    run_date = _as_of(landed, as_of)
+    report = _stored_report(spark, landed, previous_month_start(run_date))
+    return report_table.last_loaded_day(report, run_date)
+
+
+def pending_days(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Days each seller still needs, given a report last run a month and more ago."""
+    landed = Landed(spark, root)
+    run_date = _as_of(landed, as_of)
+    report = _stored_report(spark, landed, previous_month_start(run_date))
+    return report_table.pending_days(report, landed.seller_rates, run_date)
+
+
+REPORT_VIEW = ["tenant", "load_day", "report_date", "currency", "subject", "sku", "net_units",
+               "net_sales", "payable", "storage_fee", "ad_cost", "payout", "profit_after_vat"]
+
+
+def incremental_pnl(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """A stored report kept current by three scheduled runs.
+
+    The first run is as of the start of the previous month, then the report is
+    brought current as of ``as_of`` and run again on the same date, which adds
+    nothing.  Returns the stored table.
+    """
+    landed = Landed(spark, root)
+    run_date = _as_of(landed, as_of)
+    table = new_work_dir(spark, "report")
+    for date in (previous_month_start(run_date), run_date, run_date):
+        report_table.run_report(spark, landed, table, date)
+    return report_table.read_report(spark, table).select(*REPORT_VIEW)
+
+
+def backfill_until_current(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The report backfilled one day per seller per round, with each row's round."""
+    landed = Landed(spark, root)
+    run_date = _as_of(landed, as_of)
+    table = new_work_dir(spark, "backfill")
+    report_table.backfill_rounds(spark, landed, table, run_date)
+    return report_table.read_report(spark, table, extra=("round",)).select(
+        "tenant", "load_day", "round", "report_date", "currency", "subject", "sku", "net_sales",
+        "ad_cost", "payout", "profit_after_vat")
+
+
+def _exported(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    out = new_work_dir(spark, "export")
+    export.export_report_csv(daily_pnl(spark, root, as_of), out)
+    return export.read_report_csv(spark, out)
+
+
+def export_pnl_csv(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The report exported as one CSV file per seller, read back from the files."""
+    return _exported(spark, root, as_of).select(
+        "tenant", "report_date", "currency", "subject", "sku", "net_units", "net_sales",
+        "payable", "storage_fee", "ad_cost", "payout", "profit_after_vat")
+
+
+def read_prior_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per-seller CSV reports read back into typed rows by their header names."""
+    return _exported(spark, root, as_of).select(
+        "tenant", "report_date", "currency", "subject", "sku", "net_units", "net_sales",
+        "payout", "profit_after_vat")
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, table: str, build, finish=None, schema=None):
+    work = new_work_dir(spark, f"stream-{table}")
+    source = feeds.landed_stream(spark, root, table, pattern=f"{table}.parquet")
+    result = build(source)
+    feeds.run_once(result, f"{work}/result", f"{work}/checkpoint", finish)
+    try:
+        return spark.read.parquet(f"{work}/result")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def stream_ledger_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Running per seller, day and kind summary of settlement lines as files land."""
+    return _stream(spark, root, "ledger_lines", feeds.ledger_daily_summary,
+                   schema="tenant string, load_day date, kind string, lines bigint, "
+                          "net_units bigint, net_sales decimal(38,4), payable decimal(38,4)")
+
+
+def stream_ad_billed_by_business_day(spark: SparkSession, root: str) -> DataFrame:
+    """Billed advertising per seller and business day as debit documents land."""
+    return _stream(spark, root, "ad_debits", feeds.ad_billed_by_business_day,
+                   schema="tenant string, business_day date, billed decimal(38,4), "
+                          "documents bigint")
+
+
+def stream_storage_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    """Paid storage per seller, day and SKU as storage files land."""
+    return _stream(spark, root, "storage_charges", feeds.storage_by_sku,
+                   schema="tenant string, load_day date, sku bigint, "
+                          "storage_fee decimal(38,4), charges bigint")
+
+
+def stream_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Live list of seller, source and day whose latest fetch failed."""
+    return _stream(spark, root, "fetch_log", feeds.fetch_outcomes, feeds.failed_fetches,
+                   schema="tenant string, source string, load_day date, attempts bigint, "
+                          "http_status int, error string")
