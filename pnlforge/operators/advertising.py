@@ -47,10 +47,15 @@ def first_day_entries(stats: DataFrame) -> DataFrame:
 
 def billed_stats_entries(stats: DataFrame, debits: DataFrame) -> DataFrame:
     """First-day entries of campaigns that were debited that day."""
-    debited = debit_documents(debits).select(*CAMPAIGN).distinct()
+    debited = debits.select(*CAMPAIGN).distinct()
     return first_day_entries(stats.join(debited, CAMPAIGN, "left_semi"))
 
 
+def ad_spend_per_day(stats: DataFrame, debits: DataFrame) -> DataFrame:
+    """Seller-days with spend in debited campaigns' statistics, and that spend."""
+    return billed_stats_entries(stats, debits).groupBy(*K).agg(sum0("spend").alias("ad_total"))
+
+
 def ad_spend_by_sku(stats: DataFrame, debits: DataFrame) -> DataFrame:
     """Advertising spend per seller, day and SKU from debited campaigns."""
     return (

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pnlforge import BACKFILL_DAYS, VAT_RATE
 from pnlforge.functions import sum0
-from pnlforge.operators.advertising import ad_spend_total
+from pnlforge.operators.advertising import ad_spend_per_day
 from pnlforge.operators.catalog import catalog_cards
 from pnlforge.operators.costs import mean_unit_cost
 from pnlforge.operators.fees import storage_by_sku
@@ -41,6 +41,7 @@ from pnlforge.operators.summary import (
     SUMMARY_KEY, SUMMARY_MEASURES, daily_sales_summary, facts_on_days,
 )
 from pnlforge.schemas import SUM_MONEY
+from pnlforge.session import checkpoint_root
 from pnlforge.sources import Landed
 
 K = ["tenant", "load_day"]
@@ -82,39 +83,80 @@ REPORT_HEADERS = [
 
 
 @dataclass
-class PnlParts:
-    """The intermediate relations of one report run."""
+class PnlInputs:
+    """Cleaned inputs of a report run, before they are narrowed to seller-days.
 
-    days: DataFrame
+    ``loadable`` is materialized (it is small: at most ``backfill_days`` rows per
+    seller) because every branch of the plan filters by it.
+    """
+
+    as_of: dt.date
+    first: dt.date
+    last: dt.date
+    loadable: DataFrame
     facts: DataFrame
-    summary: DataFrame
+    cards: DataFrame
     storage: DataFrame
-    day_figures: DataFrame
+    ads: DataFrame
+    rates: DataFrame
     unit_costs: DataFrame
 
 
-def pnl_parts(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAYS,
-              days: DataFrame | None = None) -> PnlParts:
-    """Build the report's inputs for the processed seller-days.
+def pnl_inputs(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAYS,
+               days: DataFrame | None = None) -> PnlInputs:
+    """Cleaned report inputs for the loadable seller-days as of ``as_of``.
 
     ``days`` restricts the run to some seller-days (for incremental loads); it
-    is intersected with the loadable days as of ``as_of``.
+    is intersected with the loadable days.
     """
+    checkpoint_root(landed.spark)
     first, last = window_bounds(as_of, backfill_days)
     loadable = loadable_days(landed.fetch_log, landed.seller_rates, as_of, backfill_days)
     if days is not None:
         loadable = loadable.join(days.select(*K), K, "left_semi")
-    facts = facts_on_days(landed.ledger_lines, loadable, first, last)
-    summary = daily_sales_summary(facts, catalog_cards(landed.card_pages), loadable)
+    loadable = loadable.checkpoint()
     in_window = F.col("load_day").between(first, last)
-    storage = storage_by_sku(landed.storage_charges.where(in_window)).join(
-        loadable.select(*K), K, "left_semi")
-    ads = ad_spend_total(landed.ad_stats.where(in_window), landed.ad_debits.where(in_window))
-    day_sales = summary.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
+    inputs = PnlInputs(
+        as_of=as_of, first=first, last=last, loadable=loadable,
+        facts=facts_on_days(landed.ledger_lines, loadable, first, last),
+        cards=catalog_cards(landed.card_pages),
+        storage=storage_by_sku(landed.storage_charges.where(in_window)).join(
+            loadable.select(*K), K, "left_semi"),
+        ads=ad_spend_per_day(landed.ad_stats.where(in_window), landed.ad_debits.where(in_window))
+        .join(loadable.select(*K), K, "left_semi"),
+        rates=landed.seller_rates.select("tenant", "tax_rate"),
+        unit_costs=mean_unit_cost(landed.cost_sheet),
+    )
+    return inputs
+
+
+@dataclass
+class PnlParts:
+    """The intermediate relations of one report run."""
+
+    days: DataFrame
+    facts: DataFrame
+    summary: DataFrame
+    storage: DataFrame
+    day_figures: DataFrame
+    unit_costs: DataFrame
+
+
+def parts_for(inputs: PnlInputs, days: DataFrame | None = None) -> PnlParts:
+    """The report's relations for the loadable seller-days, or some of them."""
+    loadable, facts, storage, ads = inputs.loadable, inputs.facts, inputs.storage, inputs.ads
+    if days is not None:
+        keep = days.select(*K)
+        loadable = loadable.join(keep, K, "left_semi")
+        facts = facts.join(keep, K, "left_semi")
+        storage = storage.join(keep, K, "left_semi")
+        ads = ads.join(keep, K, "left_semi")
+    summary = daily_sales_summary(facts, inputs.cards, loadable)
+    day_sales = facts.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
     day_figures = (
         loadable.select(*K)
-        .join(landed.seller_rates.select("tenant", "tax_rate"), "tenant")
-        .join(ads.select(*K, "ad_total"), K, "left")
+        .join(inputs.rates, "tenant")
+        .join(ads, K, "left")
         .join(day_sales, K, "left")
         .select(
             *K, "tax_rate",
@@ -122,8 +164,13 @@ def pnl_parts(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAYS
             F.coalesce("day_sales", F.lit(0).cast(SUM_MONEY)).alias("day_sales"),
         )
     )
-    return PnlParts(loadable, facts, summary, storage, day_figures,
-                    mean_unit_cost(landed.cost_sheet))
+    return PnlParts(loadable, facts, summary, storage, day_figures, inputs.unit_costs)
+
+
+def pnl_parts(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAYS,
+              days: DataFrame | None = None) -> PnlParts:
+    """Build the report's relations for the processed seller-days."""
+    return parts_for(pnl_inputs(landed, as_of, backfill_days, days))
 
 
 def day_allocation(day_figures: DataFrame) -> DataFrame:
