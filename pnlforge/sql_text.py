@@ -7,6 +7,7 @@ and compare with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
@@ -18,4 +19,13 @@ def sql_files() -> dict[str, Path]:
 
 
 def sql_for(name: str) -> str:
-    return sql_files()[name].read_text(encoding="utf-8")
+    """The statement of ``name``, with ``{{other}}`` replaced by other's statement.
+
+    Included statements become parenthesised subqueries, so a roll-up can be
+    written over the statement it rolls up.
+    """
+    files = sql_files()
+    text = files[name].read_text(encoding="utf-8")
+    for match in sorted(set(re.findall(r"\{\{(\w+)\}\}", text))):
+        text = text.replace("{{" + match + "}}", "(\n" + sql_for(match) + "\n)")
+    return text
