@@ -18,14 +18,17 @@ def sql_files() -> dict[str, Path]:
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
 
 
-def sql_for(name: str) -> str:
-    """The statement of ``name``, with ``{{other}}`` replaced by other's statement.
+def expand(text: str) -> str:
+    """Replace each ``{{name}}`` in ``text`` by the statement of job ``name``.
 
     Included statements become parenthesised subqueries, so a roll-up can be
     written over the statement it rolls up.
     """
-    files = sql_files()
-    text = files[name].read_text(encoding="utf-8")
     for match in sorted(set(re.findall(r"\{\{(\w+)\}\}", text))):
         text = text.replace("{{" + match + "}}", "(\n" + sql_for(match) + "\n)")
     return text
+
+
+def sql_for(name: str) -> str:
+    """The complete statement of job ``name``."""
+    return expand(sql_files()[name].read_text(encoding="utf-8"))
