@@ -67,14 +67,10 @@ def read_report_csv(spark: SparkSession, in_dir: str) -> DataFrame:
     )
     parsed = lines.select("file", F.from_csv("value", positional, opts).alias("row"))
     fields = F.array(*[F.col(f"row.c{i}") for i in range(width)])
-    first = F.regexp_replace(F.col("row.c0"), "^" + BOM, "")
-    is_header = first == REPORT_HEADERS[0][1]
-    headers = (
-        parsed.where(is_header)
-        .select("file", F.transform(fields, lambda h: F.regexp_replace(h, "^" + BOM, ""))
-                .alias("names"))
-        .dropDuplicates(["file"])
-    )
+    names = F.transform(fields, lambda h: F.regexp_replace(h, "^" + BOM, ""))
+    known = [header for _, header in REPORT_HEADERS]
+    is_header = F.forall(names, lambda h: h.isin(*known))
+    headers = parsed.where(is_header).select("file", names.alias("names")).dropDuplicates(["file"])
     data = parsed.where(~is_header).select("file", fields.alias("values"))
     by_name = data.join(headers, "file").select(
         "file", F.map_from_arrays("names", "values").alias("m"))
