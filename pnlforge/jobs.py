@@ -294,8 +294,8 @@ def sku_ad_spend_vs_allocated(spark: SparkSession, root: str) -> DataFrame:
 def storage_fee_attribution(spark: SparkSession, root: str) -> DataFrame:
     """How the report books each stored product's fee."""
     _, parts = _parts(spark, root)
-    return reports.storage_fee_attribution(parts.summary, parts.storage,
-                                           pnl.unallocated_ad_days(parts))
+    stored = parts.storage.join(parts.days, ["tenant", "load_day"], "left_semi")
+    return reports.storage_fee_attribution(parts.summary, stored, pnl.unallocated_ad_days(parts))
 
 
 def net_sales_7day_avg(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Advertising: debits, campaign statistics and the day's spend.
 
 Debit documents landed twice are equal in every column.  They are
-hash-partitioned once by ``(tenant, load_day, advertId)``; removing copies
-(keyed by those columns plus ``updNum``) and summing per campaign then need no
+hash-partitioned once by ``(tenant, load_day, advertId)``; removing copies (a
+``distinct`` over the document's columns) and summing per campaign then need no
 further exchange.  Campaign statistics are nested per day, app and product and
 are unnested with generators; only the first day entry of each row counts.
 """
@@ -20,7 +20,11 @@ CAMPAIGN = K + ["advertId"]
 
 def debit_documents(debits: DataFrame) -> DataFrame:
     """Each debit document once, partitioned by seller, day and campaign."""
-    return debits.repartition(*CAMPAIGN).dropDuplicates(CAMPAIGN + ["updNum"])
+    return (
+        debits.select(*CAMPAIGN, "updNum", "paymentType", "updSum")
+        .repartition(*CAMPAIGN)
+        .distinct()
+    )
 
 
 def debited_campaigns(debits: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def ad_billed_total(debits: DataFrame) -> DataFrame:
         paid.select("tenant", business_day(F.col("updTime")).alias("business_day"),
                     "updNum", "updSum")
         .repartition(*key)
-        .dropDuplicates(key + ["updNum"])
+        .distinct()
         .groupBy(*key)
         .agg(sum0("updSum").alias("billed"), F.count(F.lit(1)).alias("documents"))
     )

@@ -1,7 +1,7 @@
 """Cost sheets: unit cost prices per seller and SKU.
 
-A sheet row landed twice is the same ``(tenant, row_no)``; such copies count
-once.  The unit cost is the plain mean of a SKU's sheet rows, computed as a
+A sheet row landed twice is the same ``(tenant, row_no)`` and equal in every
+column; such copies count once.  The unit cost is the plain mean of a SKU's sheet rows, computed as a
 decimal sum divided by a count so that it does not depend on summation order.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def sheet_rows(sheet: DataFrame) -> DataFrame:
-    return sheet.dropDuplicates(["tenant", "row_no"])
+    return sheet.select("tenant", "row_no", "nm_id", "cost_rub").distinct()
 
 
 def mean_unit_cost(sheet: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Settlement ledger: typed line facts and the analyses built on them.
 
 A landed ledger line can arrive twice; copies carry the same ``rrd_id`` and are
-equal in every column.  Facts are computed on each landed row first (parsing
-dates and SKUs, classifying the operation, signing the measures), so that the
-one shuffle that removes copies carries compact typed columns instead of the
-landed text.  Copies co-locate by ``rrd_id``, a key that spreads evenly even when
-one seller or SKU dominates the data.
+equal in every column.  Because copies are equal, a ``distinct`` over the landed
+columns a job reads keeps each line once: a hash aggregation with partial
+de-duplication before the shuffle, where keeping "any" value per ``rrd_id`` would
+force a sort of the whole ledger.  Every column is part of the key, so the rows
+spread evenly even when one seller or SKU dominates the data.  The shuffle
+carries the landed columns (18-digit decimals stay eight bytes wide); parsing,
+classifying and signing happen after it, spread over all shuffle partitions.
 """
 
 from __future__ import annotations
@@ -64,18 +66,27 @@ def fact_expressions() -> dict[str, Column]:
     }
 
 
+LANDED_FACT_INPUTS = [
+    "rrd_id", "tenant", "load_day", "date_from", "currency_name", "subject_name", "nm_id",
+    "supplier_oper_name", "quantity", "delivery_amount", "return_amount",
+    "retail_price_withdisc_rub", "retail_amount", "delivery_rub", "ppvz_for_pay", "penalty",
+    "acceptance",
+]
+
+
 def ledger_facts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed fact row per distinct ``rrd_id``.
 
     ``keep`` names landed columns to carry along (for example ``brand_name``
-    or ``quantity``) for analyses that need them; unused columns are pruned
-    from the scan by Spark.
+    or ``quantity``) for analyses that need them; columns no job uses are
+    pruned from the scan by Spark.
     """
+    landed = lines.select(*LANDED_FACT_INPUTS, *[k for k in keep if k not in LANDED_FACT_INPUTS])
     exprs = fact_expressions()
     cols = [F.col("rrd_id"), F.col("tenant"), F.col("load_day")]
     cols += [e.alias(name) for name, e in exprs.items()]
     cols += [F.col(k) for k in keep]
-    return lines.select(*cols).dropDuplicates(["rrd_id"])
+    return landed.distinct().select(*cols)
 
 
 def ledger_quarantine(lines: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ def ledger_quarantine(lines: DataFrame) -> DataFrame:
     once = lines.select(
         "rrd_id", "tenant", "load_day", "nm_id", "date_from", "supplier_oper_name",
         "currency_name",
-    ).dropDuplicates(["rrd_id"])
+    ).distinct()
     sku = lenient_bigint(F.col("nm_id"))
     reasons = F.array(
         F.when(F.col("nm_id").isNotNull() & sku.isNull(),
@@ -131,8 +142,7 @@ def parsed_ledger_ids(lines: DataFrame) -> DataFrame:
 def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
     """Settlement lines landed more than once, with their number of copies."""
     return (
-        lines.groupBy("rrd_id")
-        .agg(F.first("tenant").alias("tenant"), F.first("load_day").alias("load_day"),
-             F.count(F.lit(1)).alias("copies"))
+        lines.groupBy("rrd_id", "tenant", "load_day")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -41,7 +41,6 @@ from pnlforge.operators.summary import (
     SUMMARY_KEY, SUMMARY_MEASURES, daily_sales_summary, facts_on_days,
 )
 from pnlforge.schemas import SUM_MONEY
-from pnlforge.session import checkpoint_root
 from pnlforge.sources import Landed
 
 K = ["tenant", "load_day"]
@@ -86,8 +85,11 @@ REPORT_HEADERS = [
 class PnlInputs:
     """Cleaned inputs of a report run, before they are narrowed to seller-days.
 
-    ``loadable`` is materialized (it is small: at most ``backfill_days`` rows per
-    seller) because every branch of the plan filters by it.
+    ``loadable`` (with each seller's tax rate) is kept in memory: it is small, at
+    most ``backfill_days`` rows per seller, and every branch of the plan filters
+    by it.  If an executor holding it is lost, Spark recomputes it from the
+    fetch log.  Storage and advertising are not filtered here; the inner join
+    with the per-day figures keeps only processed seller-days.
     """
 
     as_of: dt.date
@@ -98,7 +100,6 @@ class PnlInputs:
     cards: DataFrame
     storage: DataFrame
     ads: DataFrame
-    rates: DataFrame
     unit_costs: DataFrame
 
 
@@ -109,30 +110,30 @@ def pnl_inputs(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAY
     ``days`` restricts the run to some seller-days (for incremental loads); it
     is intersected with the loadable days.
     """
-    checkpoint_root(landed.spark)
     first, last = window_bounds(as_of, backfill_days)
     loadable = loadable_days(landed.fetch_log, landed.seller_rates, as_of, backfill_days)
     if days is not None:
         loadable = loadable.join(days.select(*K), K, "left_semi")
-    loadable = loadable.checkpoint()
+    loadable = loadable.join(landed.seller_rates.select("tenant", "tax_rate"), "tenant").cache()
+    loadable.count()
     in_window = F.col("load_day").between(first, last)
-    inputs = PnlInputs(
+    return PnlInputs(
         as_of=as_of, first=first, last=last, loadable=loadable,
         facts=facts_on_days(landed.ledger_lines, loadable, first, last),
         cards=catalog_cards(landed.card_pages),
-        storage=storage_by_sku(landed.storage_charges.where(in_window)).join(
-            loadable.select(*K), K, "left_semi"),
-        ads=ad_spend_per_day(landed.ad_stats.where(in_window), landed.ad_debits.where(in_window))
-        .join(loadable.select(*K), K, "left_semi"),
-        rates=landed.seller_rates.select("tenant", "tax_rate"),
+        storage=storage_by_sku(landed.storage_charges.where(in_window)),
+        ads=ad_spend_per_day(landed.ad_stats.where(in_window), landed.ad_debits.where(in_window)),
         unit_costs=mean_unit_cost(landed.cost_sheet),
     )
-    return inputs
 
 
 @dataclass
 class PnlParts:
-    """The intermediate relations of one report run."""
+    """The intermediate relations of one report run.
+
+    ``storage`` is per SKU and day and may hold days that are not processed;
+    joins with ``day_figures`` (one row per processed seller-day) drop those.
+    """
 
     days: DataFrame
     facts: DataFrame
@@ -144,19 +145,14 @@ class PnlParts:
 
 def parts_for(inputs: PnlInputs, days: DataFrame | None = None) -> PnlParts:
     """The report's relations for the loadable seller-days, or some of them."""
-    loadable, facts, storage, ads = inputs.loadable, inputs.facts, inputs.storage, inputs.ads
+    loadable, facts = inputs.loadable, inputs.facts
     if days is not None:
-        keep = days.select(*K)
-        loadable = loadable.join(keep, K, "left_semi")
-        facts = facts.join(keep, K, "left_semi")
-        storage = storage.join(keep, K, "left_semi")
-        ads = ads.join(keep, K, "left_semi")
+        loadable = loadable.join(days.select(*K), K, "left_semi")
+        facts = facts.join(days.select(*K), K, "left_semi")
     summary = daily_sales_summary(facts, inputs.cards, loadable)
     day_sales = facts.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
     day_figures = (
-        loadable.select(*K)
-        .join(inputs.rates, "tenant")
-        .join(ads, K, "left")
+        loadable.join(inputs.ads, K, "left")
         .join(day_sales, K, "left")
         .select(
             *K, "tax_rate",
@@ -164,7 +160,8 @@ def parts_for(inputs: PnlInputs, days: DataFrame | None = None) -> PnlParts:
             F.coalesce("day_sales", F.lit(0).cast(SUM_MONEY)).alias("day_sales"),
         )
     )
-    return PnlParts(loadable, facts, summary, storage, day_figures, inputs.unit_costs)
+    return PnlParts(loadable.select(*K, "no_content"), facts, summary, inputs.storage,
+                    day_figures, inputs.unit_costs)
 
 
 def pnl_parts(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAYS,

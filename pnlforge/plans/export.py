@@ -70,7 +70,7 @@ def read_report_csv(spark: SparkSession, in_dir: str) -> DataFrame:
     names = F.transform(fields, lambda h: F.regexp_replace(h, "^" + BOM, ""))
     known = [header for _, header in REPORT_HEADERS]
     is_header = F.forall(names, lambda h: h.isin(*known))
-    headers = parsed.where(is_header).select("file", names.alias("names")).dropDuplicates(["file"])
+    headers = parsed.where(is_header).select("file", names.alias("names")).distinct()
     data = parsed.where(~is_header).select("file", fields.alias("values"))
     by_name = data.join(headers, "file").select(
         "file", F.map_from_arrays("names", "values").alias("m"))
