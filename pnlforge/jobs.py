@@ -132,6 +132,12 @@ def loadable_days(spark: SparkSession, root: str, as_of=None,
                                  _as_of(landed, as_of), backfill_days)
 
 
+def source_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per seller and feed: last day with usable data, lag and failed days."""
+    landed = Landed(spark, root)
+    return fetches.source_freshness(landed.fetch_log, _as_of(landed, as_of))
+
+
 # --- advertising ----------------------------------------------------------------
 
 def debited_campaigns(spark: SparkSession, root: str) -> DataFrame:

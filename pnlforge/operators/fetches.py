@@ -74,3 +74,24 @@ def loadable_days(log: DataFrame, rates: DataFrame, as_of: dt.date,
         .where(F.col("succeeded") & (F.col("stop").isNull() | (F.col("load_day") < F.col("stop"))))
         .select("tenant", "load_day", "no_content")
     )
+
+
+def source_freshness(log: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per seller and feed: the last day with usable data and how far it lags.
+
+    ``failed_days`` counts days whose latest attempt is not usable; ``days_behind``
+    is the number of days between the last usable day and ``as_of``, minus one
+    (0 means current).  Built on the per-day latest outcomes, so it has one row
+    per seller and source however many attempts were logged.
+    """
+    outcomes = latest_fetch_outcome(log)
+    attempts = log.groupBy("tenant", "source").agg(F.max("fetched_at").alias("last_attempt_at"))
+    per_source = outcomes.groupBy("tenant", "source").agg(
+        F.max(F.when(F.col("ok"), F.col("load_day"))).alias("last_ok_day"),
+        F.count(F.when(~F.col("ok"), 1)).alias("failed_days"),
+    )
+    return per_source.join(attempts, ["tenant", "source"]).select(
+        "tenant", "source", "last_ok_day",
+        (F.datediff(F.lit(as_of), F.col("last_ok_day")) - 1).cast("int").alias("days_behind"),
+        "failed_days", "last_attempt_at",
+    )
