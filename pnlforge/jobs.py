@@ -27,6 +27,8 @@ from pnlforge.streaming import feeds
 def default_as_of(landed: Landed) -> dt.date:
     """The run date that covers every landed day: the day after the last one."""
     last = landed.fetch_log.agg(F.max("load_day")).first()[0]
+    if last is None:
+        raise ValueError("no fetch attempts are landed; pass as_of explicitly")
     return last + dt.timedelta(days=1)
 
 
