@@ -136,6 +136,8 @@ def repeated_offsets(contexts: list[bytes], at: np.ndarray, width: int, gram: in
         right_class[right_order] = np.cumsum(right_common < width - o)
         left_class[left_order] = np.cumsum(left_common < o)
         held = np.flatnonzero((at >= o) & (sizes - at >= width - o))
+        if len(held) < 2:
+            continue
         both = right_class[held] * (len(sizes) + 1) + left_class[held]
         by = np.argsort(both, kind="stable")
         same = both[by][1:] == both[by][:-1]

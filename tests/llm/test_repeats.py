@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from pnlforge.llm import suffix_dedup
@@ -48,6 +49,12 @@ def test_passages(make_docs, seed, width):
     assert got == want
 
 
+def test_sorted_contexts_that_share_no_window_offset():
+    texts = [b"abcdefgh", b"xabcdefg"]  # anchored at "abcd", one window each
+    far, near = suffix_dedup.repeated_offsets(texts, np.array([0, 1]), 8, 4)
+    assert far.tolist() == [-1, -1] and near.tolist() == [8, 8]
+
+
 def test_repeated_rows_null_ids_and_empty_tables(make_docs):
     long = " ".join(str(i) for i in range(40))
     rows = make_docs([(1, long), (1, long), (None, "a b"), (None, "c")])
