@@ -23,7 +23,7 @@ from pnlforge.llm.rolling import PrefixHashes, mix, sliding_min
 from pnlforge.llm.tables import stored
 
 RUN_SCHEMA = "row_key long, lo int, windows int, at int, copies int, anchor long, stretch long"
-CHUNK_SYMBOLS = 1 << 20
+CHUNK_SYMBOLS = 1 << 18
 _POSITION_BITS = np.uint64(24)
 
 

@@ -28,6 +28,8 @@ from pnlforge.llm.tables import keyed_bytes, read
 GRAM = 40
 #: Anchors with more distinct surroundings than this are compared by counting window hashes.
 SORTED_TOGETHER = 20_000
+#: Smaller groups are sorted together up to about this many contexts, which bounds a task's memory.
+SORT_CHUNK = 4_000
 
 
 def byte_sequences(batch: pa.RecordBatch, width: int):
@@ -180,7 +182,7 @@ def _sort_groups(width: int, gram: int):
             new = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, new]) if held is not None else new
             anchors = held["anchor"].to_numpy()
-            if len(anchors) >= SORTED_TOGETHER and anchors[0] != anchors[-1]:
+            if len(anchors) >= SORT_CHUNK and anchors[0] != anchors[-1]:
                 whole = int(np.searchsorted(anchors, anchors[-1]))
                 yield solve(held.slice(0, whole))
                 held = held.slice(whole).combine_chunks()
