@@ -34,7 +34,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 TOKENIZER = "byte_bpe_50k"
 END_ID = 2
 CACHED_WORDS = 400_000
-RANK_BLOCKS = 64
 _BROKEN_BEFORE_SPACE = re.compile(r"\s ")
 
 
@@ -134,7 +133,8 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of known ``length`` (at most ``capacity``)."""
     spark = pieces.sparkSession
-    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BLOCKS)))
+    ranked_in = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(ranked_in)))
     blocks = stored(pieces.groupBy("length", "block").count(), "length-counts")
     histogram = {r.length: r.n for r in blocks.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # <= capacity rows
     slots = spark.createDataFrame(
@@ -144,7 +144,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     before = blocks.select("length", "block", (F.sum("count").over(
         Window.partitionBy("length").orderBy("block")) - F.col("count")).alias("before"))
     ranked = (pieces.withColumn("rank", F.row_number().over(Window.partitionBy("length", "block").orderBy("doc_id", "piece")) - 1)
-              .join(F.broadcast(before), ["length", "block"]).withColumn("rank", F.col("rank") + F.col("before"))
+              .join(before, ["length", "block"]).withColumn("rank", F.col("rank") + F.col("before"))
               .join(F.broadcast(slots), "length")
               .withColumn("slot", F.filter("slots", lambda s: (F.col("rank") >= s.first_rank) & (F.col("rank") < s.end_rank))[0])
               .withColumn("rank", F.col("rank") - F.col("slot.first_rank")))
@@ -153,16 +153,23 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             .drop("block", "rank", "before", "slots", "slot"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
-    """Pieces with their ids and their place: doc_id, piece, start, length, ids, sequence_id, offset.
+def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
+    """doc_id, piece, start, length, ids: every document's ids, cut to fit; stored, so made only once.
 
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     schema = (docs.select("doc_id").schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary"))
-    return pack(stored(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_dir, capacity), schema), "pieces"), capacity)
+    return stored(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_dir, capacity), schema), "pieces")
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
+    """All pieces with their ids and their place: ``sequence_id`` and ``offset``."""
+    return pack(token_pieces(docs, tokenizer_dir, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents in sequences of at most 1024 tokens, with a checksum for each piece's ids."""
-    packed = pack_documents(read(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(read(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    # Checksums are taken before packing, so that no ids are shuffled.
+    return (pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))
