@@ -31,8 +31,11 @@ def lenient_bigint(text: Column) -> Column:
     accepted when the value is integral and fits 64 bits (``'12.0'`` is 12,
     ``'1e3'`` is 1000).  Fractions, words, empty text and overflow give null.
     """
-    value = F.trim(text).try_cast("decimal(38,18)")
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
+    text = F.trim(text)
+    value = text.try_cast("decimal(38,18)")
+    # The cast rounds to 18 places, so what it would round away is ruled out in the text.
+    whole = ~text.rlike(r"^[^eE]*\.\d*[1-9]\d*$") & ((value != 0) | ~text.rlike(r"^[^eE]*[1-9]"))
+    return F.when(whole & (value == F.floor(value)), value.try_cast("bigint"))
 
 
 def operation_kind(name: Column) -> Column:

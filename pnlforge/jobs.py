@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder of landed tables.
 
 Every function here reads the landed tables below ``root`` and returns a
-DataFrame; nothing is collected.  Run dates default to the day after the last
+DataFrame; only single totals and dates reach the driver.  Run dates default to the day after the last
 landed day (``as_of``), so a job processes everything landed so far; pass
 ``as_of`` to process as of another run date.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +50,10 @@ def ledger_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Landed settlement lines with unusable values, one row per reason."""
-    return ledger.ledger_quarantine(Landed(spark, root).ledger_lines)
+    """Landed settlement lines with unusable values, one row per reason, written to a table of their own."""
+    table = new_work_dir(spark, "quarantine")
+    ledger.ledger_quarantine(Landed(spark, root).ledger_lines).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def parsed_ledger_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -465,7 +466,7 @@ def backfill_until_current(spark: SparkSession, root: str, as_of=None) -> DataFr
     landed = Landed(spark, root)
     run_date = _as_of(landed, as_of)
     table = new_work_dir(spark, "backfill")
-    report_table.backfill_rounds(spark, landed, table, run_date)
+    report_table.backfill_rounds(landed, table, run_date)
     return report_table.read_report(spark, table, extra=("round",)).select(
         "tenant", "load_day", "round", "report_date", "currency", "subject", "sku", "net_sales",
         "ad_cost", "payout", "profit_after_vat")
@@ -493,40 +494,28 @@ def read_prior_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, table: str, build, finish=None, schema=None):
-    work = new_work_dir(spark, f"stream-{table}")
-    source = feeds.landed_stream(spark, root, table, pattern=f"{table}.parquet")
-    result = build(source)
-    feeds.run_once(result, f"{work}/result", f"{work}/checkpoint", finish)
-    try:
-        return spark.read.parquet(f"{work}/result")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _stream(spark: SparkSession, root: str, table: str, build, finish, work: str | None) -> DataFrame:
+    """Run a stream over all landed files; the same ``work`` folder resumes where it stopped."""
+    work = work or new_work_dir(spark, f"stream-{table}")
+    feeds.run_once(build(feeds.landed_table_stream(spark, root, table)), f"{work}/result", f"{work}/checkpoint", finish)
+    return spark.read.parquet(f"{work}/result")
 
 
-def stream_ledger_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+def stream_ledger_daily_summary(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running per seller, day and kind summary of settlement lines as files land."""
-    return _stream(spark, root, "ledger_lines", feeds.ledger_daily_summary,
-                   schema="tenant string, load_day date, kind string, lines bigint, "
-                          "net_units bigint, net_sales decimal(38,4), payable decimal(38,4)")
+    return _stream(spark, root, "ledger_lines", feeds.ledger_daily_summary, None, work)
 
 
-def stream_ad_billed_by_business_day(spark: SparkSession, root: str) -> DataFrame:
+def stream_ad_billed_by_business_day(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Billed advertising per seller and business day as debit documents land."""
-    return _stream(spark, root, "ad_debits", feeds.ad_billed_by_business_day,
-                   schema="tenant string, business_day date, billed decimal(38,4), "
-                          "documents bigint")
+    return _stream(spark, root, "ad_debits", feeds.ad_billed_by_business_day, None, work)
 
 
-def stream_storage_by_sku(spark: SparkSession, root: str) -> DataFrame:
+def stream_storage_by_sku(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Paid storage per seller, day and SKU as storage files land."""
-    return _stream(spark, root, "storage_charges", feeds.storage_by_sku,
-                   schema="tenant string, load_day date, sku bigint, "
-                          "storage_fee decimal(38,4), charges bigint")
+    return _stream(spark, root, "storage_charges", feeds.storage_by_sku, None, work)
 
 
-def stream_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+def stream_fetch_failures(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Live list of seller, source and day whose latest fetch failed."""
-    return _stream(spark, root, "fetch_log", feeds.fetch_outcomes, feeds.failed_fetches,
-                   schema="tenant string, source string, load_day date, attempts bigint, "
-                          "http_status int, error string")
+    return _stream(spark, root, "fetch_log", feeds.fetch_outcomes, feeds.failed_fetches, work)

@@ -95,7 +95,6 @@ def ad_billed_total(debits: DataFrame) -> DataFrame:
     return (
         paid.select("tenant", business_day(F.col("updTime")).alias("business_day"),
                     "updNum", "updSum")
-        .repartition(*key)
         .distinct()
         .groupBy(*key)
         .agg(sum0("updSum").alias("billed"), F.count(F.lit(1)).alias("documents"))
@@ -157,14 +156,15 @@ def campaign_stats_coverage(stats: DataFrame, debits: DataFrame) -> DataFrame:
     """How well debited campaigns are covered by usable statistics."""
     debited = debit_documents(debits).select(*CAMPAIGN).distinct()
     usable = first_day_entries(stats).select(*CAMPAIGN).distinct().withColumn("usable", F.lit(True))
-    any_stats = stats.select(*CAMPAIGN).distinct().withColumn("has_stats", F.lit(True))
+    any_stats = stats.groupBy(*CAMPAIGN).agg(
+        F.lit(True).alias("has_stats"), F.max(F.coalesce(F.size("days") > 0, F.lit(False))).alias("has_days"))
     per_debited = (
         debited.join(usable, CAMPAIGN, "left").join(any_stats, CAMPAIGN, "left")
         .groupBy(*K)
         .agg(
             F.count(F.lit(1)).alias("debited"),
             F.count(F.col("usable")).alias("covered"),
-            F.count(F.when(F.col("has_stats") & F.col("usable").isNull(), 1)).alias("empty"),
+            F.count(F.when(~F.col("has_days"), 1)).alias("empty"),
             F.count(F.when(F.col("has_stats").isNull(), 1)).alias("missing"),
         )
     )
@@ -187,7 +187,7 @@ def multi_day_stats_campaigns(stats: DataFrame) -> DataFrame:
     """Statistics rows carrying more than one day, with the spend that is ignored."""
     multi = stats.where(F.size("days") > 1)
     later = (
-        multi.select(*CAMPAIGN, F.explode(F.slice("days", 2, 1_000_000)).alias("d"))
+        multi.select(*CAMPAIGN, F.explode(F.slice("days", 2, F.size("days"))).alias("d"))
         .select(*CAMPAIGN, F.explode(F.col("d")["apps"]).alias("app"))
         .select(*CAMPAIGN, F.inline(F.col("app")["nms"]))
         .groupBy(*CAMPAIGN).agg(sum0("sum").alias("ignored_spend"))

@@ -36,7 +36,6 @@ def warehouse_storage_by_day(storage: DataFrame) -> DataFrame:
     key = ["tenant", "load_day", "warehouse"]
     return (
         storage.select("tenant", "load_day", "nmId", "warehouse", "warehousePrice")
-        .repartition(*key)
         .dropDuplicates()
         .groupBy(*key)
         .agg(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAIL = 28
+#: Periods on which a model must beat the trailing mean, and its error relative to it.
+HOLDOUTS, CLEAR_WIN = 3, 0.9
 
 
 def _candidates(history: pd.DataFrame, days: pd.Series) -> dict[str, np.ndarray]:
@@ -43,14 +45,22 @@ def _forecaster(train_end: dt.date, horizon: int, holdout: int):
             return pd.DataFrame({"tenant": pd.Series([], dtype=object),
                                  "load_day": pd.Series([], dtype=object),
                                  "forecast": pd.Series([], dtype=float)})
-        # Choose the model that did best on the last ``holdout`` training days.
+        # Leave the trailing mean only for a model that beat it in every holdout
+        # period and by a clear margin overall; one good fortnight may be chance.
+        scores = []
+        for back in range(HOLDOUTS):
+            end = cut - pd.Timedelta(days=holdout * back)
+            start = end - pd.Timedelta(days=holdout)
+            early, late = train[train["day"] <= start], train[(train["day"] > start) & (train["day"] <= end)]
+            if len(early) >= TRAIL and len(late) > 0:
+                scores.append({name: np.abs(late["y"].to_numpy() - f).sum()
+                               for name, f in _candidates(early, late["day"]).items()})
         choice = "trailing_mean"
-        early = train[train["day"] <= cut - pd.Timedelta(days=holdout)]
-        late = train[train["day"] > cut - pd.Timedelta(days=holdout)]
-        if len(early) >= TRAIL and len(late) > 0:
-            scores = {name: np.abs(late["y"].to_numpy() - f).sum()
-                      for name, f in _candidates(early, late["day"]).items()}
-            choice = min(scores, key=lambda k: (scores[k], k != "trailing_mean"))
+        if len(scores) == HOLDOUTS:
+            total = {name: sum(s[name] for s in scores) for name in scores[0]}
+            best = min(total, key=total.get)
+            if total[best] < CLEAR_WIN * total[choice] and all(s[best] < s[choice] for s in scores):
+                choice = best
         forecast = _candidates(train, target)[choice]
         return pd.DataFrame({
             "tenant": pdf["tenant"].iloc[0],
@@ -83,6 +93,7 @@ def fee_anomaly_flags(report: DataFrame, history_days: int = 28, min_history: in
     Fees per seller-day are compared with the mean and standard deviation of the
     seller's previous ``history_days`` calendar days; a day is flagged when its
     z-score exceeds ``threshold`` and at least ``min_history`` earlier days exist.
+    After constant fees the z-score is null, and any change is flagged.
     The fee share of net sales is reported alongside.
     """
     fees = sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEE_COLUMNS)
@@ -101,5 +112,7 @@ def fee_anomaly_flags(report: DataFrame, history_days: int = 28, min_history: in
         "tenant", "load_day", "fees",
         F.try_divide(F.col("fees"), F.nullif(F.col("net_sales"), F.lit(0.0))).alias("fee_share"),
         "mean_fees", "sd_fees", F.col("history").cast("int").alias("history"), "z",
-        ((F.col("history") >= min_history) & (F.abs(F.col("z")) > threshold)).alias("flagged"),
+        ((F.col("history") >= min_history)
+         & F.coalesce(F.abs(F.col("z")) > threshold, F.abs(F.col("fees") - F.col("mean_fees")) > 0.005, F.lit(False)))
+        .alias("flagged"),
     )

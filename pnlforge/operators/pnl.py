@@ -88,8 +88,8 @@ class PnlInputs:
     ``loadable`` (with each seller's tax rate) is kept in memory: it is small, at
     most ``backfill_days`` rows per seller, and every branch of the plan filters
     by it.  If an executor holding it is lost, Spark recomputes it from the
-    fetch log.  Storage and advertising are not filtered here; the inner join
-    with the per-day figures keeps only processed seller-days.
+    fetch log.  Storage and advertising of a full run can hold days that are not
+    processed; the inner join with the per-day figures drops them.
     """
 
     as_of: dt.date
@@ -115,14 +115,22 @@ def pnl_inputs(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAY
     if days is not None:
         loadable = loadable.join(days.select(*K), K, "left_semi")
     loadable = loadable.join(landed.seller_rates.select("tenant", "tax_rate"), "tenant").cache()
-    loadable.count()
+    if days is not None:
+        # Scans are bounded by the days to process; with none, the bounds exclude every row.
+        first, last = loadable.agg(F.min("load_day"), F.max("load_day")).first()
+        first, last = first or as_of, last or as_of - dt.timedelta(days=1)
     in_window = F.col("load_day").between(first, last)
+
+    def needed(table: DataFrame) -> DataFrame:
+        table = table.where(in_window)
+        return table if days is None else table.join(loadable.select(*K), K, "left_semi")
+
     return PnlInputs(
         as_of=as_of, first=first, last=last, loadable=loadable,
         facts=facts_on_days(landed.ledger_lines, loadable, first, last),
         cards=catalog_cards(landed.card_pages),
-        storage=storage_by_sku(landed.storage_charges.where(in_window)),
-        ads=ad_spend_per_day(landed.ad_stats.where(in_window), landed.ad_debits.where(in_window)),
+        storage=storage_by_sku(needed(landed.storage_charges)),
+        ads=ad_spend_per_day(needed(landed.ad_stats), needed(landed.ad_debits)),
         unit_costs=mean_unit_cost(landed.cost_sheet),
     )
 
@@ -131,8 +139,8 @@ def pnl_inputs(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAY
 class PnlParts:
     """The intermediate relations of one report run.
 
-    ``storage`` is per SKU and day and may hold days that are not processed;
-    joins with ``day_figures`` (one row per processed seller-day) drop those.
+    ``day_figures`` has one row per processed seller-day; ``summary`` is kept in
+    memory or on disk until ``unpersist``.
     """
 
     days: DataFrame
@@ -149,8 +157,9 @@ def parts_for(inputs: PnlInputs, days: DataFrame | None = None) -> PnlParts:
     if days is not None:
         loadable = loadable.join(days.select(*K), K, "left_semi")
         facts = facts.join(days.select(*K), K, "left_semi")
-    summary = daily_sales_summary(facts, inputs.cards, loadable)
-    day_sales = facts.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
+    # Kept, because report rows and day figures both come from it: the ledger is read once.
+    summary = daily_sales_summary(facts, inputs.cards, loadable).persist()
+    day_sales = summary.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
     day_figures = (
         loadable.join(inputs.ads, K, "left")
         .join(day_sales, K, "left")

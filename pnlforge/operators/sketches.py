@@ -5,10 +5,7 @@
   standard error of about ``1 / sqrt(2 ** lg_nom_entries)`` beyond.
 * Price quantiles: Spark's approximate percentile, whose rank error is at most
   ``1 / accuracy`` of the group size.
-* Heavy hitters: each task counts its own rows and reports only the SKUs that
-  reach ``support / 2`` of its rows.  A SKU missed by a task has fewer than that
-  many rows there, so the summed report undercounts by less than
-  ``support / 2`` of all rows; only a few candidates per task are shuffled.
+* Heavy hitters: exact counts, summed per task before they are shuffled.
 * Audit sample: a hash of ``rrd_id`` and a seed decides each line, so copies of
   a line are kept or dropped together and the sample does not depend on how
   the data is partitioned.
@@ -16,13 +13,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlforge.functions import month_start
+from pnlforge.session import checkpoint_root
 
 
 def approx_distinct_skus_sold(facts: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
@@ -42,47 +37,18 @@ def approx_price_quantiles_by_subject(facts: DataFrame, accuracy: int = 1000) ->
     ).select("tenant", "subject", "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def _local_frequent(support: float):
-    threshold = support / 2.0
-
-    def frequent(batches):
-        counts: Counter = Counter()
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts.update(batch["sku"].dropna().astype("int64").tolist())
-        keep = [(sku, n) for sku, n in counts.items() if n >= threshold * rows]
-        yield pd.DataFrame({
-            "sku": pd.Series([k for k, _ in keep], dtype="int64"),
-            "lines": pd.Series([n for _, n in keep], dtype="int64"),
-            "rows": pd.Series([0] * len(keep), dtype="int64"),
-        })
-        yield pd.DataFrame({"sku": pd.Series([None], dtype="Int64"),
-                            "lines": pd.Series([0], dtype="int64"),
-                            "rows": pd.Series([rows], dtype="int64")})
-
-    return frequent
-
-
 def heavy_hitter_skus(facts: DataFrame, support: float = 0.01) -> DataFrame:
-    """SKUs holding at least ``support`` of all lines, with estimated counts.
+    """SKUs holding at least ``support`` of all lines, with their counts.
 
-    Estimates undercount by less than ``support / 2`` of all lines; every SKU at
-    or above ``support`` is reported and none below ``support / 2``.  The
-    per-task reports hold at most ``2 / support`` SKUs each, so they are kept in
-    memory while the total line count is read from them.
+    Lines are counted per task before they are shuffled, so exact counts cost no
+    more than estimates.  They are kept in the checkpoint folder, from which the
+    total is taken.
     """
-    reports = facts.select("sku").mapInPandas(
-        _local_frequent(support), "sku long, lines long, rows long")
-    totals = (
-        reports.groupBy("sku").agg(F.sum("lines").alias("lines"), F.sum("rows").alias("rows"))
-        .persist()
-    )
-    n = totals.where(F.col("sku").isNull()).agg(F.sum("rows")).first()[0] or 0
-    return (
-        totals.where(F.col("sku").isNotNull() & (F.col("lines") >= F.lit(support / 2.0 * n)))
-        .select("sku", F.col("lines").cast("double").alias("lines_est"))
-    )
+    checkpoint_root(facts.sparkSession)
+    counts = facts.groupBy("sku").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    return (counts.where(F.col("sku").isNotNull() & (F.col("lines") >= F.lit(support * total)))
+            .select("sku", F.col("lines").cast("double").alias("lines_est")))
 
 
 def sampled_ledger_audit(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

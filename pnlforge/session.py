@@ -3,7 +3,7 @@
 Jobs that store tables (the incremental report, CSV exports, streaming sinks
 and checkpoints) write below the cluster's shared checkpoint folder, taken from
 the session setting ``spark.checkpoint.dir``.  Only when that setting is absent,
-as in local tests, is a private folder created and registered.
+and the session runs on one machine, is a private folder created and registered.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     # fall back to a shuffled join.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # The report's joins keep nearly every row, so a filter built ahead of one only costs a pass.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -47,8 +49,9 @@ def build_session(master: str = "local[*]", app: str = "pnlforge",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, from ``spark.checkpoint.dir``.
 
-    When the session names none (local runs), a private folder is created and
-    registered as the checkpoint folder so that later calls agree.
+    When the session names none, a local session gets a private folder, which is
+    registered as the checkpoint folder so that later calls agree.  On a cluster
+    that is an error: executors would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -58,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pnlforge-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

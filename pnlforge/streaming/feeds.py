@@ -35,6 +35,15 @@ def landed_stream(spark: SparkSession, folder: str, table: str, pattern: str | N
     return reader.parquet(folder)
 
 
+def landed_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A stream of ``<root>/<table>.parquet``, a folder of part files or one file."""
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    files = spark.read.schema(schemas.TABLES[table]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return landed_stream(spark, root, table, pattern=f"{table}.parquet")
+    return landed_stream(spark, path, table, pattern="*.parquet")
+
+
 def ledger_daily_summary(stream: DataFrame) -> DataFrame:
     """Lines, net units, net sales and payable per seller, day and operation kind."""
     exprs = fact_expressions()
