@@ -25,7 +25,7 @@ from pnlforge.llm.tables import read
 
 SAMPLE = 400
 BUCKETS = 1 << 16
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 17
 UNDETERMINED = "und"
 _GRAM = 3
 _SCALE = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)

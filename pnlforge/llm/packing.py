@@ -19,6 +19,7 @@ import base64
 import json
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -33,7 +34,8 @@ from pnlforge.llm.tables import read, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZER = "byte_bpe_50k"
 END_ID = 2
-CACHED_WORDS = 400_000
+#: Words up to this length are remembered, and at most so many; longer ones rarely come again.
+CACHED_CHARS, CACHED_WORDS = 12, 100_000
 _BROKEN_BEFORE_SPACE = re.compile(r"\s ")
 
 
@@ -53,9 +55,11 @@ class WordTokens(dict):
         self.encoding = tiktoken.Encoding(TOKENIZER, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(" " + word)
+        ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        if len(word) <= CACHED_CHARS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
