@@ -186,7 +186,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, most_hit: float = 0.5) -> DataFrame:
     """``docs`` without the words of benchmark windows; texts with more than ``most_hit`` of their words hit go."""
-    marked = find_items(docs, items, window).where("n_hit <= n_words * " + repr(most_hit))
+    # Stored, so that a task never holds the Python processes of both steps.
+    marked = stored(find_items(docs, items, window).where("n_hit <= n_words * " + repr(most_hit)), "marked")
     return marked.mapInArrow(_cut, marked.schema).select(*docs.columns)
 
 
