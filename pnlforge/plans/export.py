@@ -6,9 +6,9 @@ sorted there by day, so each ``tenant=<name>/`` folder holds exactly one
 the report's Russian headers.  The export is regenerated into a new folder on
 every run, never appended to.  Null currency, subject and SKU are written as 0.
 
-Reading back goes by header names, file by file: lines are read as text, each
-file's header line gives its column order, and data lines are parsed with
-Spark's CSV parser and mapped through that order.  Files whose columns are in a
+Reading back goes by header names, file by file: rows are read by position, line
+breaks within quotes included, and mapped through the column order that each
+file's header line gives.  Files whose columns are in a
 different order, or that lack the byte-order mark, read the same.
 """
 
@@ -50,32 +50,25 @@ def export_report_csv(report: DataFrame, out_dir: str) -> None:
     )
 
 
-def _tenant_of(path: F.Column) -> F.Column:
-    raw = F.regexp_extract(path, r"tenant=([^/]+)/[^/]+$", 1)
-    # Partition folder names escape special characters as %XX.
-    return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-
-
 def read_report_csv(spark: SparkSession, in_dir: str) -> DataFrame:
     """Rows of every exported seller file, typed, with English column names."""
     width = len(REPORT_HEADERS)
     positional = ", ".join(f"c{i} string" for i in range(width))
-    opts = {"sep": SEP, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    lines = (
-        spark.read.text(f"{in_dir.rstrip('/')}/tenant=*/*.csv")
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+    parsed = (
+        spark.read.schema(f"{positional}, tenant string")
+        .csv(in_dir, sep=SEP, multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .select(F.col("_metadata.file_path").alias("file"), "*")
     )
-    parsed = lines.select("file", F.from_csv("value", positional, opts).alias("row"))
-    fields = F.array(*[F.col(f"row.c{i}") for i in range(width)])
+    fields = F.array(*[F.col(f"c{i}") for i in range(width)])
     names = F.transform(fields, lambda h: F.regexp_replace(h, "^" + BOM, ""))
     known = [header for _, header in REPORT_HEADERS]
     is_header = F.forall(names, lambda h: h.isin(*known))
     headers = parsed.where(is_header).select("file", names.alias("names")).distinct()
-    data = parsed.where(~is_header).select("file", fields.alias("values"))
+    data = parsed.where(~is_header).select("file", "tenant", fields.alias("values"))
     by_name = data.join(headers, "file").select(
-        "file", F.map_from_arrays("names", "values").alias("m"))
+        "tenant", F.map_from_arrays("names", "values").alias("m"))
     english = {header: name for name, header in REPORT_HEADERS}
-    out = [_tenant_of(F.col("file")).alias("tenant")]
+    out = [F.col("tenant")]
     for header, name in english.items():
         text = F.col("m")[header]
         dtype = _type(name)
