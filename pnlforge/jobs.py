@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pnlforge import BACKFILL_DAYS, VAT_RATE
 from pnlforge.operators import (
-    advertising, catalog, costs, fees, fetches, forecast, ledger, pnl, reports, sketches, summary,
+    advertising, catalog, costs, fees, fetches, forecast, ledger, pnl, product_economics, reports,
+    sketches, summary,
 )
 from pnlforge.plans import export, report_table
 from pnlforge.session import new_work_dir
@@ -61,6 +62,11 @@ def parsed_ledger_ids(spark: SparkSession, root: str) -> DataFrame:
     return ledger.parsed_ledger_ids(Landed(spark, root).ledger_lines)
 
 
+def recovered_line_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Lines without a readable SKU, with the product their barcode points to."""
+    return ledger.recovered_line_skus(Landed(spark, root).ledger_lines)
+
+
 def duplicate_ledger_lines(spark: SparkSession, root: str) -> DataFrame:
     """Settlement lines landed more than once."""
     return ledger.duplicate_ledger_lines(Landed(spark, root).ledger_lines)
@@ -100,6 +106,12 @@ def warehouse_storage_by_day(spark: SparkSession, root: str) -> DataFrame:
     return fees.warehouse_storage_by_day(Landed(spark, root).storage_charges)
 
 
+def fee_rate_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """What each warehouse charges for storing one unit for one day."""
+    landed = Landed(spark, root)
+    return fees.fee_rate_by_warehouse(landed.storage_charges, landed.stock_counts)
+
+
 def acceptance_by_sku(spark: SparkSession, root: str) -> DataFrame:
     """Paid warehouse intake per seller, day and SKU from the intake feed."""
     return fees.acceptance_by_sku(Landed(spark, root).intake_charges)
@@ -177,6 +189,13 @@ def campaign_spend_by_day(spark: SparkSession, root: str) -> DataFrame:
     return advertising.campaign_spend_by_day(landed.ad_stats, landed.ad_debits)
 
 
+def campaign_sales_return(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each campaign's spend against the sales of the products it advertised."""
+    landed = Landed(spark, root)
+    return advertising.campaign_sales_return(landed.ad_stats, landed.ad_debits, ledger.ledger_facts(landed.ledger_lines),
+                                             loadable_days(spark, root, as_of))
+
+
 def campaign_stats_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of debited campaigns by usable statistics."""
     landed = Landed(spark, root)
@@ -237,54 +256,84 @@ def _report(spark: SparkSession, root: str, as_of=None):
     return landed, parts, pnl.daily_pnl(parts)
 
 
-def payout_by_tenant_day(spark: SparkSession, root: str) -> DataFrame:
+def _rolled_up(spark: SparkSession, root: str, as_of, report: DataFrame | None) -> DataFrame:
+    """The report that a roll-up sums: the given one, such as a stored table, or one made now."""
+    return daily_pnl(spark, root, as_of) if report is None else report
+
+
+def payout_by_tenant_day(spark: SparkSession, root: str, as_of=None,
+                         report: DataFrame | None = None) -> DataFrame:
     """Payout and earnings per processed seller-day."""
-    return reports.payout_by_tenant_day(_report(spark, root)[2])
+    return reports.payout_by_tenant_day(_rolled_up(spark, root, as_of, report))
 
 
-def tenant_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+def tenant_daily_kpis(spark: SparkSession, root: str, as_of=None,
+                      report: DataFrame | None = None) -> DataFrame:
     """Daily commission rate, advertising share and margin per seller."""
-    return reports.tenant_daily_kpis(_report(spark, root)[2])
+    return reports.tenant_daily_kpis(_rolled_up(spark, root, as_of, report))
 
 
-def ad_cost_share_by_subject(spark: SparkSession, root: str) -> DataFrame:
+def ad_cost_share_by_subject(spark: SparkSession, root: str, as_of=None,
+                             report: DataFrame | None = None) -> DataFrame:
     """How each seller-day's allocated advertising splits across subjects."""
-    return reports.ad_cost_share_by_subject(_report(spark, root)[2])
+    return reports.ad_cost_share_by_subject(_rolled_up(spark, root, as_of, report))
 
 
-def monthly_pnl_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+def monthly_pnl_by_tenant(spark: SparkSession, root: str, as_of=None,
+                          report: DataFrame | None = None) -> DataFrame:
     """The report rolled up to seller and calendar month."""
-    return reports.monthly_pnl_by_tenant(_report(spark, root)[2])
+    return reports.monthly_pnl_by_tenant(_rolled_up(spark, root, as_of, report))
 
 
-def weekly_pnl_by_subject(spark: SparkSession, root: str) -> DataFrame:
+def weekly_pnl_by_subject(spark: SparkSession, root: str, as_of=None,
+                          report: DataFrame | None = None) -> DataFrame:
     """The report rolled up to seller, week (from Monday) and subject."""
-    return reports.weekly_pnl_by_subject(_report(spark, root)[2])
+    return reports.weekly_pnl_by_subject(_rolled_up(spark, root, as_of, report))
 
 
-def fee_breakdown_by_tenant_month(spark: SparkSession, root: str) -> DataFrame:
+def fee_breakdown_by_tenant_month(spark: SparkSession, root: str, as_of=None,
+                                  report: DataFrame | None = None) -> DataFrame:
     """Monthly marketplace costs per seller by kind."""
-    return reports.fee_breakdown_by_tenant_month(_report(spark, root)[2])
+    return reports.fee_breakdown_by_tenant_month(_rolled_up(spark, root, as_of, report))
 
 
-def top_profit_skus(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_profit_skus(spark: SparkSession, root: str, k: int = 10, as_of=None,
+                    report: DataFrame | None = None) -> DataFrame:
     """Each seller's most profitable products over the processed period."""
-    return reports.top_profit_skus(_report(spark, root)[2], k)
+    return reports.top_profit_skus(_rolled_up(spark, root, as_of, report), k)
 
 
-def loss_making_skus(spark: SparkSession, root: str) -> DataFrame:
+def loss_making_skus(spark: SparkSession, root: str, as_of=None,
+                     report: DataFrame | None = None) -> DataFrame:
     """Products sold over the period at an overall loss."""
-    return reports.loss_making_skus(_report(spark, root)[2])
+    return reports.loss_making_skus(_rolled_up(spark, root, as_of, report))
 
 
-def running_profit_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+def running_profit_by_tenant(spark: SparkSession, root: str, as_of=None,
+                             report: DataFrame | None = None) -> DataFrame:
     """Each seller's cumulative profit day by day."""
-    return reports.running_profit_by_tenant(_report(spark, root)[2])
+    return reports.running_profit_by_tenant(_rolled_up(spark, root, as_of, report))
 
 
-def subject_margin_ranking(spark: SparkSession, root: str) -> DataFrame:
+def subject_margin_ranking(spark: SparkSession, root: str, as_of=None,
+                           report: DataFrame | None = None) -> DataFrame:
     """Each seller's subjects ranked by profit margin."""
-    return reports.subject_margin_ranking(_report(spark, root)[2])
+    return reports.subject_margin_ranking(_rolled_up(spark, root, as_of, report))
+
+
+def sku_margin_trend(spark: SparkSession, root: str, as_of=None, report: DataFrame | None = None) -> DataFrame:
+    """How each product's weekly margin moves over the processed period."""
+    return product_economics.sku_margin_trend(_rolled_up(spark, root, as_of, report))
+
+
+def profit_change_drivers(spark: SparkSession, root: str, as_of=None, report: DataFrame | None = None) -> DataFrame:
+    """Why each seller's monthly profit rose or fell."""
+    return product_economics.profit_change_drivers(_rolled_up(spark, root, as_of, report))
+
+
+def break_even_price(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The unit price at which each sold product stops losing money."""
+    return product_economics.break_even_price(daily_pnl_corrected(spark, root, as_of))
 
 
 def uncosted_sold_skus(spark: SparkSession, root: str) -> DataFrame:
@@ -326,9 +375,10 @@ def daily_sales_forecast(spark: SparkSession, root: str, as_of=None,
     return forecast.daily_sales_forecast(day_sales_total(spark, root, run_date), train_end, horizon)
 
 
-def fee_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+def fee_anomaly_flags(spark: SparkSession, root: str, as_of=None,
+                      report: DataFrame | None = None) -> DataFrame:
     """Seller-days whose fees stray from the seller's own recent history."""
-    return forecast.fee_anomaly_flags(_report(spark, root)[2])
+    return forecast.fee_anomaly_flags(_rolled_up(spark, root, as_of, report))
 
 
 # --- analyses of the ledger facts -----------------------------------------------------
@@ -461,6 +511,23 @@ def incremental_pnl(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return report_table.read_report(spark, table).select(*REPORT_VIEW)
 
 
+def refresh_monthly_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Monthly seller totals kept current beside a stored report.
+
+    Report and totals are stored as of the middle of the previous month.  Then
+    the report is brought current and the totals are refreshed from it.
+    ``refreshed`` marks the totals that the last refresh wrote.
+    """
+    landed = Landed(spark, root)
+    run_date = _as_of(landed, as_of)
+    table, totals = new_work_dir(spark, "report"), new_work_dir(spark, "monthly-totals")
+    for date in (previous_month_start(run_date) + dt.timedelta(days=15), run_date):
+        report_table.run_report(spark, landed, table, date)
+        report_table.refresh_monthly_totals(spark, table, totals, date)
+    return report_table.read_monthly_totals(spark, totals).withColumn(
+        "refreshed", F.col("written_for") == F.lit(run_date)).drop("written_for")
+
+
 def backfill_until_current(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The report backfilled one day per seller per round, with each row's round."""
     landed = Landed(spark, root)

@@ -69,6 +69,30 @@ def ad_spend_by_sku(stats: DataFrame, debits: DataFrame) -> DataFrame:
     )
 
 
+def campaign_sales_return(stats: DataFrame, debits: DataFrame, facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Each campaign's spend against the sales of the products it advertised.
+
+    A product's net sales of a day are shared among its campaigns in proportion
+    to their spend on it that day.
+    """
+    product = [*K, "sku"]
+    spend = (
+        billed_stats_entries(stats, debits).join(days.select(*K), K, "left_semi")
+        .groupBy(*CAMPAIGN, "sku").agg(sum0("spend").alias("spend")).where("spend > 0")
+    )
+    advertised = spend.where("sku is not null").groupBy(*product).agg(F.sum("spend").alias("product_spend"))
+    sales = facts.where("sku is not null").groupBy(*product).agg(F.sum("net_sales").alias("net_sales"))
+    share = F.col("spend").cast("double") / F.col("product_spend").cast("double")
+    return (
+        spend.join(advertised.join(sales, product), product, "left")
+        .groupBy("tenant", "advertId")
+        .agg(F.countDistinct("load_day").alias("days"), F.countDistinct("sku").alias("skus"), sum0("spend").alias("spend"),
+             F.coalesce(F.sum(F.col("net_sales").cast("double") * share), F.lit(0.0)).alias("attributed_sales"))
+        .withColumn("ad_share", F.when(F.col("attributed_sales") > 0,
+                                       F.col("spend").cast("double") / F.col("attributed_sales")))
+    )
+
+
 def ad_days(stats: DataFrame, debits: DataFrame) -> DataFrame:
     """Seller-days present in either advertising feed."""
     return stats.select(*K).union(debits.select(*K)).distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlforge.functions import lsum0, sum0
+from pnlforge.functions import lsum0, safe_ratio, sum0
 
 STORAGE_KEY = ["tenant", "load_day", "nmId"]
 
@@ -46,6 +46,29 @@ def warehouse_storage_by_day(storage: DataFrame) -> DataFrame:
     )
 
 
+def fee_rate_by_warehouse(storage: DataFrame, stock: DataFrame) -> DataFrame:
+    """What each warehouse charges for one unit and day, over all sellers.
+
+    Charges and counts of the same seller, day, product and warehouse are
+    matched by grouping them together, where null equals null.  Only charges
+    with counted units enter the rate.
+    """
+    key = [*STORAGE_KEY, "warehouse"]
+    charged = (storage.select(*key, "warehousePrice").distinct()
+               .select(*key, F.col("warehousePrice").alias("fee"), F.lit(True).alias("charged")))
+    counted = stock.select(*key, "units")
+    matched = F.col("charged") & (F.col("units") > 0)
+    return (
+        charged.unionByName(counted, allowMissingColumns=True)
+        .groupBy(*key).agg(sum0("fee").alias("fee"), lsum0("units").alias("units"), F.max("charged").alias("charged"))
+        .groupBy("warehouse")
+        .agg(sum0("fee").alias("storage_fee"), lsum0("units").alias("unit_days"),
+             sum0(F.when(matched, F.col("fee"))).alias("matched_fee"),
+             lsum0(F.when(matched, F.col("units"))).alias("matched_unit_days"))
+        .withColumn("fee_per_unit_day", safe_ratio(F.col("matched_fee"), F.col("matched_unit_days")))
+    )
+
+
 def acceptance_by_sku(intake: DataFrame) -> DataFrame:
     """Paid warehouse intake per seller, day and SKU from the intake feed.
 

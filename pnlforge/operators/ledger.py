@@ -146,3 +146,23 @@ def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def recovered_line_skus(lines: DataFrame) -> DataFrame:
+    """Lines with an unreadable SKU, and the SKU that the seller's other lines give their barcode.
+
+    A barcode seen with several SKUs recovers none.
+    """
+    barcode = lenient_bigint(F.col("barcode")).alias("barcode")
+    known = (
+        lines.select("tenant", barcode, lenient_bigint(F.col("nm_id")).alias("sku"))
+        .where("barcode is not null and sku is not null").distinct()
+        .groupBy("tenant", "barcode").agg(F.count("sku").alias("candidates"), F.min("sku").alias("only"))
+    )
+    return (
+        ledger_facts(lines, ("barcode",)).where("sku is null")
+        .select("rrd_id", "tenant", "load_day", barcode, "net_sales", "payable")
+        .join(known, ["tenant", "barcode"], "left")
+        .select("rrd_id", "tenant", "load_day", "barcode", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+                F.when(F.col("candidates") == 1, F.col("only")).alias("recovered_sku"), "net_sales", "payable")
+    )

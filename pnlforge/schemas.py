@@ -59,6 +59,15 @@ STORAGE_CHARGES = _fields(
     ("warehousePrice", MONEY),
 )
 
+STOCK_COUNTS = _fields(
+    ("stock_id", T.LongType()),
+    ("tenant", T.StringType()),
+    ("load_day", T.DateType()),
+    ("warehouse", T.StringType()),
+    ("nmId", T.LongType()),
+    ("units", T.LongType()),
+)
+
 INTAKE_CHARGES = _fields(
     ("tenant", T.StringType()),
     ("load_day", T.DateType()),
@@ -114,6 +123,7 @@ TABLES = {
     "ledger_lines": LEDGER_LINES,
     "card_pages": CARD_PAGES,
     "storage_charges": STORAGE_CHARGES,
+    "stock_counts": STOCK_COUNTS,
     "intake_charges": INTAKE_CHARGES,
     "ad_debits": AD_DEBITS,
     "ad_stats": AD_STATS,

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "ledger_lines", "card_pages", "storage_charges", "intake_charges", "ad_debits",
+    "ledger_lines", "card_pages", "storage_charges", "stock_counts", "intake_charges", "ad_debits",
     "ad_stats", "cost_sheet", "seller_rates", "fetch_log",
 ]
 
