@@ -92,7 +92,7 @@ def duplicate_cards(spark: SparkSession, root: str) -> DataFrame:
 def idle_cards(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue products without any settlement line."""
     landed = Landed(spark, root)
-    facts = ledger.ledger_facts(landed.ledger_lines)
+    facts = ledger.ledger_facts(landed.ledger_lines, facts=("sku",), once=False)
     return catalog.idle_cards(catalog.catalog_cards(landed.card_pages), facts)
 
 
@@ -120,7 +120,7 @@ def acceptance_by_sku(spark: SparkSession, root: str) -> DataFrame:
 def acceptance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Ledger intake fee against the intake feed per seller and day."""
     landed = Landed(spark, root)
-    return fees.acceptance_reconciliation(ledger.ledger_facts(landed.ledger_lines),
+    return fees.acceptance_reconciliation(ledger.ledger_facts(landed.ledger_lines, facts=("acceptance_fee",)),
                                           landed.intake_charges)
 
 
@@ -192,7 +192,7 @@ def campaign_spend_by_day(spark: SparkSession, root: str) -> DataFrame:
 def campaign_sales_return(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each campaign's spend against the sales of the products it advertised."""
     landed = Landed(spark, root)
-    return advertising.campaign_sales_return(landed.ad_stats, landed.ad_debits, ledger.ledger_facts(landed.ledger_lines),
+    return advertising.campaign_sales_return(landed.ad_stats, landed.ad_debits, _facts(spark, root, "sku", "net_sales"),
                                              loadable_days(spark, root, as_of))
 
 
@@ -383,50 +383,51 @@ def fee_anomaly_flags(spark: SparkSession, root: str, as_of=None,
 
 # --- analyses of the ledger facts -----------------------------------------------------
 
-def _facts(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return ledger.ledger_facts(Landed(spark, root).ledger_lines, keep)
+def _facts(spark: SparkSession, root: str, *facts: str, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:
+    return ledger.ledger_facts(Landed(spark, root).ledger_lines, keep, facts, once)
 
 
 def operation_kind_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lines and landed amounts per seller, day and operation kind."""
     keep = ("supplier_oper_name", "quantity", "retail_amount", "ppvz_for_pay", "delivery_rub",
             "penalty")
-    return reports.operation_kind_totals(_facts(spark, root, keep))
+    return reports.operation_kind_totals(_facts(spark, root, "kind", keep=keep))
 
 
 def return_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
     """Share of sold units that came back, per seller and product."""
-    return reports.return_rate_by_sku(_facts(spark, root, ("quantity",)))
+    return reports.return_rate_by_sku(_facts(spark, root, "sku", "kind", keep=("quantity",)))
 
 
 def logistics_cost_per_unit(spark: SparkSession, root: str) -> DataFrame:
     """Logistics cost per delivered or refused unit."""
-    return reports.logistics_cost_per_unit(_facts(spark, root))
+    return reports.logistics_cost_per_unit(
+        _facts(spark, root, "sku", "kind", "logistics", "delivered_units", "refused_units"))
 
 
 def brand_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     """Net sales per seller and upper-cased brand."""
-    return reports.brand_sales_summary(_facts(spark, root, ("brand_name",)))
+    return reports.brand_sales_summary(_facts(spark, root, "sku", "net_units", "net_sales", keep=("brand_name",)))
 
 
 def currency_mix_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Report currencies of each seller's settlement lines."""
-    return reports.currency_mix_by_tenant(_facts(spark, root))
+    return reports.currency_mix_by_tenant(_facts(spark, root, "currency", "net_sales"))
 
 
 def late_settlement_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose settlement date differs from the requested day."""
-    return reports.late_settlement_lines(_facts(spark, root))
+    return reports.late_settlement_lines(_facts(spark, root, "report_date", "net_sales", "payable"))
 
 
 def size_mix_by_subject(spark: SparkSession, root: str) -> DataFrame:
     """How sold units split across sizes per seller and subject."""
-    return reports.size_mix_by_subject(_facts(spark, root, ("ts_name", "quantity")))
+    return reports.size_mix_by_subject(_facts(spark, root, "subject", "kind", keep=("ts_name", "quantity")))
 
 
 def penalty_lines_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Fines charged per seller and month."""
-    return reports.penalty_lines_by_tenant(_facts(spark, root))
+    return reports.penalty_lines_by_tenant(_facts(spark, root, "sku", "kind", "penalties"))
 
 
 def tenants_without_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -440,18 +441,18 @@ def tenants_without_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_skus_sold(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct products sold per seller and month."""
-    return sketches.approx_distinct_skus_sold(_facts(spark, root))
+    return sketches.approx_distinct_skus_sold(_facts(spark, root, "sku", "kind", once=False))
 
 
 def approx_price_quantiles_by_subject(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th-percentile sale price per seller and subject."""
     return sketches.approx_price_quantiles_by_subject(
-        _facts(spark, root, ("retail_price_withdisc_rub",)))
+        _facts(spark, root, "subject", "kind", keep=("retail_price_withdisc_rub",)))
 
 
 def heavy_hitter_skus(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Products holding at least ``support`` of all settlement lines."""
-    return sketches.heavy_hitter_skus(_facts(spark, root), support)
+    return sketches.heavy_hitter_skus(_facts(spark, root, "sku"), support)
 
 
 def sampled_ledger_audit(spark: SparkSession, root: str, fraction: float = 0.01,

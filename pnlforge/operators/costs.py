@@ -44,3 +44,15 @@ def cost_sheet_conflicts(sheet: DataFrame) -> DataFrame:
         .where(F.col("costs") >= 2)
         .drop("costs")
     )
+
+
+def sheet_row_status(sheet: DataFrame) -> DataFrame:
+    """Every sheet row, whether its cost can be used, and the unit cost that results for its SKU."""
+    rows = sheet_rows(sheet).select(
+        "tenant", F.col("row_no").alias("sheet_row"), F.col("nm_id").alias("sku"), F.col("cost_rub").alias("cost"),
+        F.when(F.col("nm_id").isNull(), "missing_sku").when(F.col("cost_rub").isNull(), "missing_cost")
+        .otherwise("usable").alias("status"))
+    unit_costs = rows.where("status = 'usable'").groupBy("tenant", "sku", "status").agg(
+        (F.sum("cost").cast("double") / F.count("cost")).alias("unit_cost"))
+    return rows.join(unit_costs, ["tenant", "sku", "status"], "left").select(
+        "tenant", "sheet_row", "sku", "cost", "status", "unit_cost")

@@ -66,27 +66,34 @@ def fact_expressions() -> dict[str, Column]:
     }
 
 
-LANDED_FACT_INPUTS = [
-    "rrd_id", "tenant", "load_day", "date_from", "currency_name", "subject_name", "nm_id",
-    "supplier_oper_name", "quantity", "delivery_amount", "return_amount",
-    "retail_price_withdisc_rub", "retail_amount", "delivery_rub", "ppvz_for_pay", "penalty",
-    "acceptance",
-]
-
-
-def ledger_facts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+_KIND = ("supplier_oper_name",)
+#: The landed columns that each fact is made from.
+FACT_SOURCES = {
+    "report_date": ("date_from",), "currency": ("currency_name",), "subject": ("subject_name",),
+    "sku": ("nm_id",), "kind": _KIND, "refused_units": ("return_amount",),
+    "delivered_units": ("delivery_amount",), "net_units": (*_KIND, "quantity"),
+    "returned_units": (*_KIND, "quantity"),
+    "net_sales": (*_KIND, "quantity", "retail_price_withdisc_rub"),
+    "returns_amount": (*_KIND, "retail_amount"), "gross_realized": (*_KIND, "retail_amount"),
+    "payable": (*_KIND, "ppvz_for_pay"), "logistics": (*_KIND, "delivery_rub"),
+    "penalties": ("penalty",), "acceptance_fee": ("acceptance",),
+}
+
+
+def ledger_facts(lines: DataFrame, keep: tuple[str, ...] = (), facts: tuple[str, ...] = tuple(FACT_SOURCES),
+                 once: bool = True) -> DataFrame:
     """One typed fact row per distinct ``rrd_id``.
 
     ``keep`` names landed columns to carry along (for example ``brand_name``
-    or ``quantity``) for analyses that need them; columns no job uses are
-    pruned from the scan by Spark.
+    or ``quantity``).  ``facts`` names the facts an analysis needs; only the
+    columns behind them are read and shuffled.  Where copies of a line do no
+    harm, ``once=False`` saves the shuffle that removes them.
     """
-    landed = lines.select(*LANDED_FACT_INPUTS, *[k for k in keep if k not in LANDED_FACT_INPUTS])
+    sources = dict.fromkeys([*(source for name in facts for source in FACT_SOURCES[name]), *keep])
+    landed = lines.select("rrd_id", "tenant", "load_day", *sources)
     exprs = fact_expressions()
-    cols = [F.col("rrd_id"), F.col("tenant"), F.col("load_day")]
-    cols += [e.alias(name) for name, e in exprs.items()]
-    cols += [F.col(k) for k in keep]
-    return landed.distinct().select(*cols)
+    return (landed.distinct() if once else landed).select(
+        "rrd_id", "tenant", "load_day", *[exprs[name].alias(name) for name in facts], *keep)
 
 
 def ledger_quarantine(lines: DataFrame) -> DataFrame:
@@ -160,7 +167,7 @@ def recovered_line_skus(lines: DataFrame) -> DataFrame:
         .groupBy("tenant", "barcode").agg(F.count("sku").alias("candidates"), F.min("sku").alias("only"))
     )
     return (
-        ledger_facts(lines, ("barcode",)).where("sku is null")
+        ledger_facts(lines, ("barcode",), ("sku", "net_sales", "payable")).where("sku is null")
         .select("rrd_id", "tenant", "load_day", barcode, "net_sales", "payable")
         .join(known, ["tenant", "barcode"], "left")
         .select("rrd_id", "tenant", "load_day", "barcode", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),

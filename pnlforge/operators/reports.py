@@ -305,7 +305,7 @@ def tenants_without_rates(tables: dict[str, DataFrame], lines: DataFrame,
         seen = names if seen is None else seen.union(names)
     missing = seen.distinct().where(F.col("tenant").isNotNull()).join(
         rates.select("tenant"), "tenant", "left_anti")
-    ledger = lines.groupBy("tenant").agg(
+    ledger = lines.join(missing, "tenant", "left_semi").groupBy("tenant").agg(
         F.countDistinct("rrd_id").alias("ledger_lines"),
         F.min("load_day").alias("first_day"), F.max("load_day").alias("last_day"))
     return missing.join(ledger, "tenant", "left").select(
