@@ -35,7 +35,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 TOKENIZER = "byte_bpe_50k"
 END_ID = 2
 #: Words up to this length are remembered, and at most so many; longer ones rarely come again.
-CACHED_CHARS, CACHED_WORDS = 12, 100_000
+CACHED_CHARS, CACHED_WORDS = 24, 400_000
 _BROKEN_BEFORE_SPACE = re.compile(r"\s ")
 
 
