@@ -562,28 +562,28 @@ def read_prior_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------------
 
-def _stream(spark: SparkSession, root: str, table: str, build, finish, work: str | None) -> DataFrame:
+def _stream(spark: SparkSession, root: str, table: str, build, keys: list[str], work: str | None) -> DataFrame:
     """Run a stream over all landed files; the same ``work`` folder resumes where it stopped."""
     work = work or new_work_dir(spark, f"stream-{table}")
-    feeds.run_once(build(feeds.landed_table_stream(spark, root, table)), f"{work}/result", f"{work}/checkpoint", finish)
-    return spark.read.parquet(f"{work}/result")
+    feeds.run_once(build(feeds.landed_table_stream(spark, root, table)), f"{work}/result", f"{work}/checkpoint")
+    return feeds.current_result(spark, f"{work}/result", keys)
 
 
 def stream_ledger_daily_summary(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running per seller, day and kind summary of settlement lines as files land."""
-    return _stream(spark, root, "ledger_lines", feeds.ledger_daily_summary, None, work)
+    return _stream(spark, root, "ledger_lines", feeds.ledger_daily_summary, ["tenant", "load_day", "kind"], work)
 
 
 def stream_ad_billed_by_business_day(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Billed advertising per seller and business day as debit documents land."""
-    return _stream(spark, root, "ad_debits", feeds.ad_billed_by_business_day, None, work)
+    return _stream(spark, root, "ad_debits", feeds.ad_billed_by_business_day, ["tenant", "business_day"], work)
 
 
 def stream_storage_by_sku(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Paid storage per seller, day and SKU as storage files land."""
-    return _stream(spark, root, "storage_charges", feeds.storage_by_sku, None, work)
+    return _stream(spark, root, "storage_charges", feeds.storage_by_sku, ["tenant", "load_day", "sku"], work)
 
 
 def stream_fetch_failures(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Live list of seller, source and day whose latest fetch failed."""
-    return _stream(spark, root, "fetch_log", feeds.fetch_outcomes, feeds.failed_fetches, work)
+    return feeds.failed_fetches(_stream(spark, root, "fetch_log", feeds.fetch_outcomes, fetches.GROUP, work))

@@ -6,10 +6,12 @@ different micro-batches, so each stream first removes copies with Spark's
 streaming de-duplication, whose keys live in the state store (RocksDB-backed by
 the session defaults, so state larger than memory spills to local disk and is
 snapshotted to the checkpoint).  The roll-up that follows is a stateful
-aggregation in complete mode; every micro-batch rewrites the result table.
+aggregation in update mode: a micro-batch writes only the rows that it changed,
+in a folder of its own, and the newest row of each group is the current one.
 
 Progress and state are checkpointed under ``checkpoint``: a restarted stream
 resumes after the last committed batch, so no record is lost or counted twice.
+A batch that is repeated after a crash replaces its own folder.
 ``run_once`` processes everything available and stops; a long-running
 deployment starts the same query with a processing-time trigger.
 """
@@ -93,21 +95,25 @@ def failed_fetches(outcomes: DataFrame) -> DataFrame:
         F.col("latest.http_status").alias("http_status"), F.col("latest.error").alias("error"))
 
 
-def run_once(result: DataFrame, sink: str, checkpoint: str, finish=None) -> None:
-    """Process all available input and keep the complete result at ``sink``.
-
-    ``finish`` optionally shapes each batch's complete result before it is
-    written (for example to keep only failed groups).
-    """
+def run_once(result: DataFrame, sink: str, checkpoint: str) -> None:
+    """Process all available input and add the changed rows of ``result`` to ``sink``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(sink)
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
+    # Gives the table its columns even if nothing has landed yet.
+    write(result.sparkSession.createDataFrame([], result.schema), -1)
     query = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def current_result(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The newest row of each group in a stream's ``sink``; ``keys`` are the columns it groups by."""
+    rows = spark.read.parquet(sink)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest")).select(*keys, "newest.*")
