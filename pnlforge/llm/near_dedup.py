@@ -6,10 +6,14 @@ how often it has occurred before, so repeats count.  Each sketch takes the
 ``TAKEN`` k-mers with the smallest hashes and keeps them in text order: texts
 agree on it when they share k-mers in the same order, as edited copies do.
 
-Texts that agree on a sketch are candidates.  Every member of a bucket is
-compared with one leader that is the same for all buckets of a large group and,
-in small buckets, with a second one that differs by bucket, never with all.  A
-pair is linked if at least ``SIMILAR`` of its distinct k-mers are shared.  A
+Texts that agree on a sketch are candidates.  Every member of a bucket is first
+compared with its leader, the member that shares most sketches with others: of
+separately edited copies, that is the original.  Members that this leaves in
+different classes are then compared with each other, all of them.  Most such
+pairs are ruled out by counts of their hashed k-mers, which differ by no more
+than the k-mers themselves do; large buckets are dealt out in blocks for that.
+
+A pair is linked if at least ``SIMILAR`` of its distinct k-mers are shared.  A
 banded alignment proves that for most pairs: each edit changes at most
 ``SHINGLE`` k-mers on either side.  The others, such as texts with moved
 passages, are decided by counting their shared k-mers.
@@ -38,7 +42,10 @@ from pnlforge.llm.tables import keyed_bytes, read, stored
 
 SHINGLE, SIMILAR = 5, 0.8
 SKETCHES, TAKEN = 16, 3
-SMALL_BUCKET = 64
+#: Hash ranges in which a text's distinct k-mers are counted, and how many are added up for a first look.
+RANGES, FOLDED = 512, 4
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 2000
 _SEEDS = np.random.default_rng(8).integers(1, 2**63, SKETCHES, dtype=np.uint64)
 
 
@@ -69,19 +76,28 @@ def order_sketches(grams: np.ndarray) -> np.ndarray:
     return out
 
 
+def range_counts(distinct: np.ndarray) -> bytes:
+    """How many of a text's distinct k-mers fall into each hash range, 255 at most."""
+    places = (distinct >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64)
+    return np.minimum(np.bincount(places, minlength=RANGES), 255).astype(np.uint8).tobytes()
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bodies(batch)
-        contents, sketches = np.zeros((len(batch), 2), np.uint64), []
+        contents, sketches, counts = np.zeros((len(batch), 2), np.uint64), [], []
         for i in range(len(batch)):
             codes = text_words(data[offsets[i]:offsets[i + 1]])
             contents[i] = [PrefixHashes(c).of(0, len(c)) for c in (codes, mix(codes))]
             grams = shingles(codes)
             sketches.append(order_sketches(grams).view(np.int64) if len(grams) else [])
+            distinct = np.unique(grams)
+            counts.append((len(distinct), range_counts(distinct)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("row_key"), batch.column("doc_id"), pa.array(contents[:, 0].copy().view(np.int64)),
-             pa.array(contents[:, 1].copy().view(np.int64)), pa.array(sketches, pa.list_(pa.int64()))],
-            names=["row_key", "doc_id", "one", "two", "sketches"])
+             pa.array(contents[:, 1].copy().view(np.int64)), pa.array(sketches, pa.list_(pa.int64())),
+             pa.array([c[0] for c in counts], pa.int64()), pa.array([c[1] for c in counts], pa.binary())],
+            names=["row_key", "doc_id", "one", "two", "sketches", "grams", "counts"])
 
 
 def _extension(a: np.ndarray, b: np.ndarray, i: int, j: int) -> int:
@@ -153,31 +169,90 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns[:2], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of ``node`` to compare, a few for every member of a bucket."""
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """band, value, node and leader for every text that shares a sketch."""
     entries = texts.select("node", F.posexplode("sketches").alias("band", "value"))
-    buckets = (entries.groupBy("band", "value")
-               .agg(F.count("*").alias("n"), F.min("node").alias("leader"),
-                    F.min_by("node", F.xxhash64("node", "band")).alias("other")).where("n > 1"))
-    leaders = F.when(F.col("n") <= SMALL_BUCKET, F.array("leader", "other")).otherwise(F.array("leader"))
-    return (entries.join(buckets, ["band", "value"]).select("node", F.explode(leaders).alias("leader"))
-            .where("node != leader")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    sizes = entries.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(entries.join(sizes, ["band", "value"]), "shared-sketches")
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    leaders = (shared.join(weights, "node").groupBy("band", "value")
+               .agg(F.max(F.struct("weight", "node")).alias("most")).select("band", "value", F.col("most.node").alias("leader")))
+    return stored(shared.drop("n").join(leaders, ["band", "value"]), "bucket-members")
+
+
+def _compare_block(block: pa.Table) -> pa.Table:
+    """Pairs across classes whose k-mer counts leave room for enough shared k-mers."""
+    node, component, grams, part = (block.column(c).to_numpy() for c in ("node", "component", "grams", "part"))
+    fine = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16)
+    coarse = fine.reshape(len(fine), -1, FOLDED).sum(axis=2, dtype=np.int16)
+    low, high = block.column("i")[0].as_py(), block.column("j")[0].as_py()
+    right = np.flatnonzero(part == high)
+    found = []
+    for x in np.flatnonzero(part == low):
+        others = right[component[right] != component[x]]
+        if low == high:
+            others = others[node[others] > node[x]]
+        # Shared k-mers can make up SIMILAR of all only if no more than this many stand in one text alone.
+        most = (1 - SIMILAR) / (1 + SIMILAR) * (grams[others] + grams[x]) + 1e-6
+        for counts in (grams[:, None], coarse, fine):
+            near = np.abs(counts[others] - counts[x]).sum(axis=1) <= most
+            others, most = others[near], most[near]
+        found.append(np.stack([np.minimum(node[x], node[others]), np.maximum(node[x], node[others])]))
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def pairs_across(members: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct pairs a < b that share a bucket but no class yet, and may be near copies.
+
+    Leaders were compared with all.  The others of a bucket are split into those
+    outside its leader's class, which are compared with everyone, and those in
+    it, which need not be compared among themselves.  Both are cut into parts of
+    about ``BLOCK``, and each pair of parts is a block.
+    """
+    placed = (members.where("node != leader").join(labels, "node", "left")
+              .join(labels.select(F.col("node").alias("leader"), F.col("component").alias("main")), "leader", "left")
+              .select("band", "value", "node", F.coalesce("component", "node").alias("component"),
+                      F.coalesce("main", "leader").alias("main"))
+              .withColumn("outside", F.col("component") != F.col("main")))
+    parts = (placed.groupBy("band", "value")
+             .agg(F.count_if("outside").alias("out"), F.count_if(~F.col("outside")).alias("within"))
+             .where("out > 0 and out + within > 1")
+             .select("band", "value", F.ceil(F.col("out") / BLOCK).alias("p"), F.ceil(F.col("within") / BLOCK).alias("q")))
+    spread = F.xxhash64("node", "band")
+    part = F.when(F.col("outside"), F.pmod(spread, "p")).otherwise(F.col("p") + F.pmod(spread, F.greatest("q", F.lit(1))))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(F.col("outside"), F.col("p") + F.col("q")).otherwise(F.col("p")) - 1)
+    blocks = (placed.join(parts, ["band", "value"]).withColumn("part", part).withColumn("with", F.explode(partners))
+              .select("band", "value", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"),
+                      "part", "node", "component"))
+    return (blocks.join(texts.select("node", "grams", "counts"), "node").groupBy("band", "value", "i", "j")
+            .applyInArrow(_compare_block, "a long, b long").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, class_id (smallest id of the class) and class_size: one row per document."""
     keyed = keyed_bytes(docs)
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    rows = stored(keyed.mapInArrow(_sketch, f"row_key long, doc_id {kind}, one long, two long, sketches array<long>"), "sketches")
-    texts = stored(rows.groupBy("one", "two").agg(F.min("row_key").alias("node"), F.min_by("sketches", "row_key").alias("sketches")),
-                   "distinct-texts")
-    pairs = stored(candidate_pairs(texts), "pairs")
+    rows = stored(keyed.mapInArrow(_sketch, f"row_key long, doc_id {kind}, one long, two long, sketches array<long>, "
+                                            "grams long, counts binary"), "sketches")
+    texts = stored(rows.groupBy("one", "two")
+                   .agg(F.min("row_key").alias("node"), F.min_by(F.struct("sketches", "grams", "counts"), "row_key").alias("text"))
+                   .select("one", "two", "node", "text.*"), "distinct-texts")
     body = keyed.select("row_key", "body")
-    links = (pairs.join(body.withColumnsRenamed({"row_key": "a", "body": "a_body"}), "a")
-             .join(body.withColumnsRenamed({"row_key": "b", "body": "b_body"}), "b")
-             .select("a", "b", "a_body", "b_body").mapInArrow(_verify, "a long, b long"))
-    joined = texts.select("one", "two", "node").join(components(links), "node", "left")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(stored(pairs, "pairs").join(body.withColumnsRenamed({"row_key": "a", "body": "a_body"}), "a")
+                      .join(body.withColumnsRenamed({"row_key": "b", "body": "b_body"}), "b")
+                      .select("a", "b", "a_body", "b_body").mapInArrow(_verify, "a long, b long"), "near-pairs")
+
+    members = bucket_members(texts)
+    links = linked(members.where("node != leader")
+                   .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    labels = components(links)
+    more = linked(pairs_across(members, labels, texts))
+    if not more.isEmpty():
+        labels = components(links.unionByName(more))
+    joined = texts.select("one", "two", "node").join(labels, "node", "left")
     members = (rows.select("doc_id", "one", "two")
                .join(joined.select("one", "two", F.coalesce("component", "node").alias("component")), ["one", "two"]))
     members = stored(members.select("doc_id", "component"), "members")

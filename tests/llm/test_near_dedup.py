@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from pnlforge.llm import near_dedup
 from pnlforge.llm.components import components
 from pnlforge.llm.near_dedup import aligns, near_duplicate_classes
 from tests.llm.test_decontamination import plain_words
@@ -58,6 +59,37 @@ def test_classes_hold_every_similar_pair(make_docs):
     assert all(got[i] == i for i in lone)
 
 
+def edited(rng, text, times, low=0):
+    """A copy with ``times`` words replaced, from the word ``low`` on."""
+    copy = list(text)
+    for at in rng.sample(range(low, len(text)), times):
+        copy[at] = f"edit{rng.randint(0, 10**9)}"
+    return copy
+
+
+def test_separately_edited_copies_join_their_original(make_docs):
+    rng = random.Random(3)
+    base = [f"w{rng.randint(0, 3000)}" for _ in range(1000)]
+    texts = [edited(rng, base, 18) for _ in range(300)] + [base]  # made-up text
+    assert jaccard(texts[0], texts[1]) < 0.8 < jaccard(texts[0], base)
+    got = near_duplicate_classes(make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(0, 301)}
+
+
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 7])
+def test_members_unlike_their_leader_are_compared_with_each_other(make_docs, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng = random.Random(4)
+    base = [f"w{rng.randint(0, 3000)}" for _ in range(600)]
+    texts = [base] + [edited(rng, base, 5) for _ in range(40)]
+    for _ in range(20):  # pairs of near copies that are too far from the original and from other pairs
+        far = edited(rng, base, 24)
+        texts += [far, edited(rng, far, 3)]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(make_docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()}
+    assert all(jaccard(base, t) < 0.8 for t in texts[41:])
+    assert got == {i: 0 if i < 41 else i - (i - 41) % 2 for i in range(len(texts))}
+
+
 def test_odd_rows(make_docs):
     rows = [(5, "Same, words"), (3, "same words"), (None, "same WORDS"), (8, None), (9, ""), (10, "!"), (11, "other words"), (11, "other words")]
     got = sorted((r.doc_id or 0, r.class_id, r.class_size) for r in near_duplicate_classes(make_docs(rows)).collect())
