@@ -22,8 +22,14 @@ from pnlforge.llm.tables import read, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have a language; a missing label is filled with the predicted one."""
-    told = predict(docs, fit(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Documents that have letters; a missing label is filled with the predicted one.
+
+    When no document is labelled there is nothing to predict from, and labels stay null.
+    """
+    model = fit(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = predict(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -24,6 +24,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in pieces} == {3, 5} and len({r.sequence_id for r in pieces}) == 1
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, "s", 0), (4, "слова", None, "s", 5)], COLUMNS)
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [(1, None), (4, None)]
+
+
 def test_empty_documents(spark, tmp_path):
     table = spark.createDataFrame([], COLUMNS)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
