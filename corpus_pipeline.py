@@ -18,7 +18,7 @@ from pnlforge.llm.exact_dedup import exact_duplicates
 from pnlforge.llm.language_id import UNDETERMINED, fit, predict
 from pnlforge.llm.near_dedup import near_duplicate_classes
 from pnlforge.llm.packing import pack_documents
-from pnlforge.llm.tables import read, stored
+from pnlforge.llm.tables import read, row_key, stored
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +33,21 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Documents but those in ``gone``, by id and text: an id may stand on several texts."""
+    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("row_key").alias("gone_key"))
+    found = (docs["doc_id"] == gone["gone_id"]) & (row_key() == gone["gone_key"])
+    return docs.join(gone, found, "left_anti")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the longest as written."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_rows(docs, exact_duplicates(docs, keyed_rows=True).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies: the one with the smallest id."""
-    copies = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_rows(docs, near_duplicate_classes(docs, keyed_rows=True).where("doc_id != class_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,19 +19,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlforge.llm.tables import read, stored
+from pnlforge.llm.tables import read, row_key, stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def exact_duplicates(docs: DataFrame, support: float = 0.002) -> DataFrame:
-    """doc_id, keep_id, group_size, kept, text_sha256: one row per input row."""
+def exact_duplicates(docs: DataFrame, support: float = 0.002, keyed_rows: bool = False) -> DataFrame:
+    """doc_id, keep_id, group_size, kept, text_sha256 and, if ``keyed_rows``, row_key: one row per input row."""
+    key = ["row_key"] if keyed_rows else []
     text = F.coalesce(F.col("text"), F.lit(""))
     packed = reduce(lambda c, space: F.replace(c, F.lit(space), F.lit("")), WHITE_SPACE, text)
     rows = stored(docs.select(
         "doc_id", F.sha2(packed.cast("binary"), 256).alias("digest"),
         F.struct((-F.char_length(text)).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"),
-                 F.col("doc_id").alias("id")).alias("rank")), "digests")
+                 F.col("doc_id").alias("id")).alias("rank"), *[row_key().alias(k) for k in key]), "digests")
 
     def winners(some: DataFrame) -> DataFrame:
         return some.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("rank").alias("best"))
@@ -41,7 +42,7 @@ def exact_duplicates(docs: DataFrame, support: float = 0.002) -> DataFrame:
     rest = rows.join(F.broadcast(frequent.select("digest")), "digest", "left_anti")
     return (rows.join(F.broadcast(frequent), "digest").unionByName(rest.join(winners(rest), "digest"))
             .select("doc_id", F.col("best.id").alias("keep_id"), "group_size",
-                    (F.col("rank") == F.col("best")).alias("kept"), F.col("digest").alias("text_sha256")))
+                    (F.col("rank") == F.col("best")).alias("kept"), F.col("digest").alias("text_sha256"), *key))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -229,8 +229,9 @@ def pairs_across(members: DataFrame, labels: DataFrame, texts: DataFrame) -> Dat
             .applyInArrow(_compare_block, "a long, b long").distinct())
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id, class_id (smallest id of the class) and class_size: one row per document."""
+def near_duplicate_classes(docs: DataFrame, keyed_rows: bool = False) -> DataFrame:
+    """doc_id, class_id (smallest id of the class), class_size and, if ``keyed_rows``, row_key: one row per document."""
+    key = ["row_key"] if keyed_rows else []
     keyed = keyed_bytes(docs)
     kind = keyed.schema["doc_id"].dataType.simpleString()
     rows = stored(keyed.mapInArrow(_sketch, f"row_key long, doc_id {kind}, one long, two long, sketches array<long>, "
@@ -253,11 +254,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         labels = components(links.unionByName(more))
     joined = texts.select("one", "two", "node").join(labels, "node", "left")
-    members = (rows.select("doc_id", "one", "two")
+    members = (rows.select("doc_id", "one", "two", *key)
                .join(joined.select("one", "two", F.coalesce("component", "node").alias("component")), ["one", "two"]))
-    members = stored(members.select("doc_id", "component"), "members")
+    members = stored(members.select("doc_id", "component", *key), "members")
     classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return members.join(classes, "component").select("doc_id", "class_id", "class_size")
+    return members.join(classes, "component").select("doc_id", "class_id", "class_size", *key)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge.session import new_work_dir
@@ -23,12 +23,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keyed_bytes(docs: DataFrame) -> DataFrame:
-    """``row_key``, ``doc_id`` and the text as UTF-8 bytes (null: empty).
+def row_key() -> Column:
+    """Stands for a row in joins: it is never null, and rows share it only if
+    they agree in id and text, so null or repeated ids do no harm."""
+    return F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit("")))
 
-    ``row_key`` stands for a row in joins: it is never null, and rows share it
-    only if they agree in id and text, so null or repeated ids do no harm.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.xxhash64("doc_id", text).alias("row_key"), "doc_id",
-                       text.cast("binary").alias("body"))
+
+def keyed_bytes(docs: DataFrame) -> DataFrame:
+    """``row_key``, ``doc_id`` and the text as UTF-8 bytes (null: empty)."""
+    return docs.select(row_key().alias("row_key"), "doc_id",
+                       F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body"))

@@ -29,6 +29,12 @@ def test_documents_without_any_label_stay(spark):
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [(1, None), (4, None)]
 
 
+def test_other_text_under_the_id_of_a_copy_stays(spark):
+    docs = spark.createDataFrame([(0, "one text", "en", "s", 8), (1, "one text", "en", "s", 8), (1, "another", "en", "s", 7)], COLUMNS)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        assert sorted((r.doc_id, r.text) for r in stage(spark, docs, "").collect()) == [(0, "one text"), (1, "another")]
+
+
 def test_empty_documents(spark, tmp_path):
     table = spark.createDataFrame([], COLUMNS)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
