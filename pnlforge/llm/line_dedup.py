@@ -7,9 +7,9 @@ documents or more stays only in the document with the largest id.
 The index is a set of sorted runs of line hashes with the number of documents
 and the last one.  Each batch of documents adds a run; when a level holds
 ``FANOUT`` runs they are merged into one of the next level, so an index that
-grows by daily batches is rewritten only a logarithmic number of times.  The
-lines of a batch are then merge-joined with the runs, and those that a later
-document holds are removed.
+grows by daily batches is rewritten only a logarithmic number of times.  Only
+after the last batch is it known which lines enough documents share, and which
+document is their last; all lines are then joined with the merged runs once.
 
 Null or empty texts are one empty line.  A null id ranks before all others.
 Each row counts as a document.  Other columns are ignored.
