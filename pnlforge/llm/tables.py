@@ -33,3 +33,18 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     """``row_key``, ``doc_id`` and the text as UTF-8 bytes (null: empty)."""
     return docs.select(row_key().alias("row_key"), "doc_id",
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body"))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", support: float = 0.002) -> DataFrame:
+    """Join stored ``rows`` with a table of one row per key, however often a key occurs in ``rows``.
+
+    Keys that can make up ``support`` of the rows are at most ``1 / support``;
+    their lookup rows are broadcast, so such rows are never gathered by key.
+    The others are shuffled as usual.
+    """
+    code = F.xxhash64(*keys)
+    found = rows.select(code.alias("code")).stat.freqItems(["code"], support)
+    frequent = F.broadcast(found.select(F.explode("code_freqItems").alias("frequent")))
+    is_frequent = code == F.col("frequent")
+    hot = rows.join(frequent, is_frequent, "left_semi").join(F.broadcast(lookup.join(frequent, is_frequent, "left_semi")), keys, how)
+    return hot.unionByName(rows.join(frequent, is_frequent, "left_anti").join(lookup, keys, how))
