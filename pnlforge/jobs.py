@@ -19,6 +19,7 @@ from pnlforge.operators import (
     sketches, summary,
 )
 from pnlforge.plans import export, report_table
+from pnlforge.plans.versions import latest_version
 from pnlforge.session import new_work_dir
 from pnlforge.sources import Landed
 from pnlforge.streaming import feeds
@@ -219,7 +220,8 @@ def zero_spine(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def daily_sales_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Settlement lines summed per processed day, date, currency, subject and SKU."""
-    return _parts(spark, root, as_of)[1].summary
+    _, parts = _parts(spark, root, as_of)
+    return summary.daily_sales_summary(parts.facts, parts.cards, parts.days)
 
 
 def day_sales_total(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -517,16 +519,16 @@ def refresh_monthly_totals(spark: SparkSession, root: str, as_of=None) -> DataFr
 
     Report and totals are stored as of the middle of the previous month.  Then
     the report is brought current and the totals are refreshed from it.
-    ``refreshed`` marks the totals that the last refresh wrote.
+    ``refreshed`` marks the totals that the last refresh summed.
     """
     landed = Landed(spark, root)
     run_date = _as_of(landed, as_of)
-    table, totals = new_work_dir(spark, "report"), new_work_dir(spark, "monthly-totals")
+    table = new_work_dir(spark, "report")
     for date in (previous_month_start(run_date) + dt.timedelta(days=15), run_date):
         report_table.run_report(spark, landed, table, date)
-        report_table.refresh_monthly_totals(spark, table, totals, date)
-    return report_table.read_monthly_totals(spark, totals).withColumn(
-        "refreshed", F.col("written_for") == F.lit(run_date)).drop("written_for")
+        report_table.refresh_monthly_totals(spark, table)
+    return report_table.read_monthly_totals(spark, table).withColumn(
+        "refreshed", F.col("built_in") == latest_version(spark, table)).drop("built_in")
 
 
 def backfill_until_current(spark: SparkSession, root: str, as_of=None) -> DataFrame:

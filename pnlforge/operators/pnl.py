@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from pnlforge.operators.summary import (
     SUMMARY_KEY, SUMMARY_MEASURES, daily_sales_summary, facts_on_days,
 )
 from pnlforge.schemas import SUM_MONEY
+from pnlforge.session import stored
 from pnlforge.sources import Landed
 
 K = ["tenant", "load_day"]
@@ -85,10 +87,8 @@ REPORT_HEADERS = [
 class PnlInputs:
     """Cleaned inputs of a report run, before they are narrowed to seller-days.
 
-    ``loadable`` (with each seller's tax rate) is kept in memory: it is small, at
-    most ``backfill_days`` rows per seller, and every branch of the plan filters
-    by it.  If an executor holding it is lost, Spark recomputes it from the
-    fetch log.  Storage and advertising of a full run can hold days that are not
+    ``loadable`` (with each seller's tax rate) is stored: every branch of the plan
+    filters by it, and it is small, at most ``backfill_days`` rows per seller.  Storage and advertising of a full run can hold days that are not
     processed; the inner join with the per-day figures drops them.
     """
 
@@ -114,7 +114,7 @@ def pnl_inputs(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAY
     loadable = loadable_days(landed.fetch_log, landed.seller_rates, as_of, backfill_days)
     if days is not None:
         loadable = loadable.join(days.select(*K), K, "left_semi")
-    loadable = loadable.join(landed.seller_rates.select("tenant", "tax_rate"), "tenant").cache()
+    loadable = stored(loadable.join(landed.seller_rates.select("tenant", "tax_rate"), "tenant"), "loadable-days")
     if days is not None:
         # Scans are bounded by the days to process; with none, the bounds exclude every row.
         first, last = loadable.agg(F.min("load_day"), F.max("load_day")).first()
@@ -137,19 +137,34 @@ def pnl_inputs(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAY
 
 @dataclass
 class PnlParts:
-    """The intermediate relations of one report run.
+    """The intermediate relations of one report run, for the seller-days in ``loadable``."""
 
-    ``day_figures`` has one row per processed seller-day; ``summary`` is kept in
-    memory or on disk until ``unpersist``.
-    """
-
-    days: DataFrame
+    loadable: DataFrame
     facts: DataFrame
-    summary: DataFrame
+    cards: DataFrame
     storage: DataFrame
-    day_figures: DataFrame
+    ads: DataFrame
     unit_costs: DataFrame
 
+    @property
+    def days(self) -> DataFrame:
+        return self.loadable.select(*K, "no_content")
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Stored when first needed: report rows and day figures both come from it, so the ledger is read once."""
+        return stored(daily_sales_summary(self.facts, self.cards, self.loadable), "summary")
+
+    @cached_property
+    def day_figures(self) -> DataFrame:
+        """One row per processed seller-day: tax rate, advertising total and net sales."""
+        day_sales = self.summary.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
+        return self.loadable.join(self.ads, K, "left").join(day_sales, K, "left").select(
+            *K, "tax_rate",
+            F.coalesce("ad_total", F.lit(0).cast(SUM_MONEY)).alias("ad_total"),
+            F.coalesce("day_sales", F.lit(0).cast(SUM_MONEY)).alias("day_sales"),
+        )
+
 
 def parts_for(inputs: PnlInputs, days: DataFrame | None = None) -> PnlParts:
     """The report's relations for the loadable seller-days, or some of them."""
@@ -157,20 +172,7 @@ def parts_for(inputs: PnlInputs, days: DataFrame | None = None) -> PnlParts:
     if days is not None:
         loadable = loadable.join(days.select(*K), K, "left_semi")
         facts = facts.join(days.select(*K), K, "left_semi")
-    # Kept, because report rows and day figures both come from it: the ledger is read once.
-    summary = daily_sales_summary(facts, inputs.cards, loadable).persist()
-    day_sales = summary.groupBy(*K).agg(sum0("net_sales").alias("day_sales"))
-    day_figures = (
-        loadable.join(inputs.ads, K, "left")
-        .join(day_sales, K, "left")
-        .select(
-            *K, "tax_rate",
-            F.coalesce("ad_total", F.lit(0).cast(SUM_MONEY)).alias("ad_total"),
-            F.coalesce("day_sales", F.lit(0).cast(SUM_MONEY)).alias("day_sales"),
-        )
-    )
-    return PnlParts(loadable.select(*K, "no_content"), facts, summary, inputs.storage,
-                    day_figures, inputs.unit_costs)
+    return PnlParts(loadable, facts, inputs.cards, inputs.storage, inputs.ads, inputs.unit_costs)
 
 
 def pnl_parts(landed: Landed, as_of: dt.date, backfill_days: int = BACKFILL_DAYS,

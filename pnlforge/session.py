@@ -4,14 +4,19 @@ Jobs that store tables (the incremental report, CSV exports, streaming sinks
 and checkpoints) write below the cluster's shared checkpoint folder, taken from
 the session setting ``spark.checkpoint.dir``.  Only when that setting is absent,
 and the session runs on one machine, is a private folder created and registered.
+
+Results that a job uses more than once are written there too, so they outlive any
+executor.  ``scratch`` deletes them when the work they served is done.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,3 +76,35 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside this block when it ends.
+
+    Results of the block must be written or collected before that.
+    """
+    made: list[str] = []
+    _scratch.append(made)
+    try:
+        yield
+    finally:
+        _scratch.remove(made)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and return the written table.
+
+    Later steps then start from files that outlive any executor, and read only
+    the columns they need.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    if _scratch:
+        _scratch[-1].append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

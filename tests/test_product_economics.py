@@ -4,14 +4,15 @@ All rows are made up for the test.
 """
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pnlforge import jobs, schemas
 from pnlforge.operators import advertising, fees, ledger, product_economics as economics
 from pnlforge.plans import report_table
 from pnlforge.plans.export import export_report_csv, read_report_csv
+from pnlforge.plans.versions import latest_version
 from tests.landing import D, ledger_row, money, stats_row
 
 SALE = "Продажа"
@@ -121,23 +122,42 @@ def test_changed_days_compare_rows_with_a_tolerance(spark):
     assert rows == {second: (12, pytest.approx(12.2)), third: (0, 0)}
 
 
-def test_only_months_with_new_days_are_rewritten(spark, tmp_path):
-    table, totals = str(tmp_path / "report"), str(tmp_path / "totals")
+def test_only_months_whose_days_changed_get_new_totals(spark, tmp_path):
+    table = str(tmp_path / "report")
 
-    def files():
-        return {str(p) for p in Path(totals).rglob("*.parquet")}
+    def totals():
+        return {r.month: (r.days, r.profit_after_vat, r.built_in) for r in report_table.read_monthly_totals(spark, table).collect()}
 
+    march, april = D(2024, 3, 1), D(2024, 4, 1)
     report_table.write_report(report_of(spark, sale(D(2024, 3, 5), 1, profit=1), sale(D(2024, 4, 5), 1, profit=2)), table)
-    report_table.refresh_monthly_totals(spark, table, totals, D(2024, 4, 6))
-    before = files()
+    report_table.refresh_monthly_totals(spark, table)
+    assert totals() == {march: (1, 1, 2), april: (1, 2, 2)}
     report_table.write_report(report_of(spark, sale(D(2024, 4, 6), 1, profit=3)), table)
-    report_table.refresh_monthly_totals(spark, table, totals, D(2024, 4, 7))
-    after = files()
-    assert {p for p in before if "month=2024-03-01" in p} <= after and before != after
-    rows = {r.month: (r.days, r.profit_after_vat, r.written_for) for r in report_table.read_monthly_totals(spark, totals).collect()}
-    assert rows == {D(2024, 3, 1): (1, 1, D(2024, 4, 6)), D(2024, 4, 1): (2, 5, D(2024, 4, 7))}
-    report_table.refresh_monthly_totals(spark, table, totals, D(2024, 4, 8))
-    assert files() == after
+    report_table.refresh_monthly_totals(spark, table)
+    assert totals() == {march: (1, 1, 2), april: (2, 5, 4)}
+    report_table.write_report(report_of(spark, sale(D(2024, 3, 5), 1, profit=7)), table)  # a repaired day: as many days as before
+    report_table.refresh_monthly_totals(spark, table)
+    assert totals() == {march: (1, 7, 6), april: (2, 5, 4)}
+    report_table.refresh_monthly_totals(spark, table)
+    assert latest_version(spark, table) == 6
+
+
+def test_readers_keep_their_version(spark, tmp_path):
+    table, day = str(tmp_path / "report"), D(2024, 3, 5)
+    report_table.write_report(report_of(spark, sale(day, 1, profit=1), sale(D(2024, 3, 6), 1, profit=2)), table, totals=True)
+    begun = report_table.read_report(spark, table)
+    unfinished = report_of(spark, sale(day, 1, profit=5)).where(F.raise_error(F.lit("stopped half-way")).isNull())
+    with pytest.raises(Exception, match="stopped half-way"):
+        report_table.write_report(unfinished, table, totals=True)
+    assert latest_version(spark, table) == 1
+    report_table.write_report(report_of(spark, sale(day, 1, profit=5)), table, totals=True)
+    profits = lambda report: sorted(r.profit_after_vat for r in report.collect())
+    assert profits(begun) == profits(report_table.read_report(spark, table, version=1)) == [1, 2]
+    assert profits(report_table.read_report(spark, table)) == [2, 5]
+    assert [(r.version, r.profit_after_vat, r.changed) for r in
+            report_table.totals_of_all_versions(spark, table).orderBy("version").collect()] == [(1, 3, True), (2, 7, True)]
+    with pytest.raises(ValueError, match="no version 9"):
+        report_table.read_report(spark, table, version=9)
 
 
 def test_csv_keeps_line_breaks_quotes_and_seller_names(spark, tmp_path):
