@@ -1,28 +1,19 @@
-"""Reading the text tables, and storing intermediates where all executors see them."""
+"""Reading the text tables, and joins that the operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlforge.session import new_work_dir
+from pnlforge.session import stored
+
+__all__ = ["join_lookup", "keyed_bytes", "read", "row_key", "stored"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and return the written table.
-
-    Later steps then start from files that outlive any executor, and read only
-    the columns they need.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key() -> Column:
     """Stands for a row in joins: it is never null, and rows share it only if
     they agree in id and text, so null or repeated ids do no harm."""
