@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge.llm.repeats import merged
-from pnlforge.llm.tables import read, stored
+from pnlforge.llm.tables import read, set_aside, stored
 
-BLOCK_CHARS = 5_000_000
+#: Item text in one automaton, which takes some 160 bytes of a worker's memory for each character.
+BLOCK_CHARS = 2_000_000
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: What each UTF-8 byte becomes before texts are split at spaces.
@@ -153,7 +154,7 @@ def _mark(shared):
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with n_words, n_hit, ``spans`` of hit words and the ``item_ids`` found; needs a ``text`` column."""
     spark = docs.sparkSession
-    items = items.select("item_id", "text")
+    items = stored(items.where("text <> ''").select("item_id", "text").distinct(), "items")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_CHARS
     kind = items.schema["item_id"].dataType.simpleString()
@@ -162,7 +163,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
               .withColumn("item_ids", F.expr(f"cast(array() as array<{kind}>)"))
               .withColumn("n_words", F.lit(0).cast("long")).withColumn("n_hit", F.lit(0).cast("long")))
     for block in range(blocks):
-        held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # about BLOCK_CHARS
+        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()  # about BLOCK_CHARS
         shared = spark.sparkContext.broadcast(SuffixAutomaton([tuple(r) for r in held], window))
         marked = marked.mapInArrow(_mark(shared), marked.schema)
         if blocks > 1:
@@ -186,9 +187,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, most_hit: float = 0.5) -> DataFrame:
     """``docs`` without the words of benchmark windows; texts with more than ``most_hit`` of their words hit go."""
+    own, back = set_aside(docs, "spans", "item_ids", "n_words", "n_hit")
     # Stored, so that a task never holds the Python processes of both steps.
-    marked = stored(find_items(docs, items, window).where("n_hit <= n_words * " + repr(most_hit)), "marked")
-    return marked.mapInArrow(_cut, marked.schema).select(*docs.columns)
+    marked = stored(find_items(own, items, window).where("n_hit <= n_words * " + repr(most_hit)), "marked")
+    return marked.mapInArrow(_cut, marked.schema).select(*own.columns).withColumnsRenamed(back)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

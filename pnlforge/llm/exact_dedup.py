@@ -9,7 +9,8 @@ marked where they are read.  The remaining digests are shuffled as usual.
 
 Null texts count as empty, so they equal each other.  A null id ranks after all
 others.  Rows that repeat the id and text of the document that stays are kept
-with it.  Other columns are ignored.
+with it.  With ``keyed_rows``, null ids with different texts are told apart too.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def exact_duplicates(docs: DataFrame, support: float = 0.002, keyed_rows: bool =
     rows = stored(docs.select(
         "doc_id", F.sha2(packed.cast("binary"), 256).alias("digest"),
         F.struct((-F.char_length(text)).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"),
-                 F.col("doc_id").alias("id")).alias("rank"), *[row_key().alias(k) for k in key]), "digests")
+                 F.col("doc_id").alias("id"), *[row_key().alias(k) for k in key]).alias("rank"), *[row_key().alias(k) for k in key]), "digests")
 
     def winners(some: DataFrame) -> DataFrame:
         return some.groupBy("digest").agg(F.count("*").alias("group_size"), F.min("rank").alias("best"))

@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from pnlforge.llm.decontamination import WORD_BYTES
 from pnlforge.llm.passage_dedup import word_codes
 from pnlforge.llm.repeats import bodies
 from pnlforge.llm.rolling import PrefixHashes, mix
-from pnlforge.llm.tables import keyed_bytes, read, stored
+from pnlforge.llm.tables import join_lookup, keyed_bytes, read, stored
 
 SHINGLE, SIMILAR = 5, 0.8
 SKETCHES, TAKEN = 16, 3
@@ -85,17 +86,17 @@ def range_counts(distinct: np.ndarray) -> bytes:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bodies(batch)
-        contents, sketches, counts = np.zeros((len(batch), 2), np.uint64), [], []
+        contents, sketches, counts = [], [], []
         for i in range(len(batch)):
             codes = text_words(data[offsets[i]:offsets[i + 1]])
-            contents[i] = [PrefixHashes(c).of(0, len(c)) for c in (codes, mix(codes))]
+            contents.append(xxhash.xxh3_128_digest(codes.tobytes()))
             grams = shingles(codes)
             sketches.append(order_sketches(grams).view(np.int64) if len(grams) else [])
             distinct = np.unique(grams)
             counts.append((len(distinct), range_counts(distinct)))
+        one, two = np.frombuffer(b"".join(contents), np.int64).reshape(-1, 2).T.copy()
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row_key"), batch.column("doc_id"), pa.array(contents[:, 0].copy().view(np.int64)),
-             pa.array(contents[:, 1].copy().view(np.int64)), pa.array(sketches, pa.list_(pa.int64())),
+            [batch.column("row_key"), batch.column("doc_id"), pa.array(one), pa.array(two), pa.array(sketches, pa.list_(pa.int64())),
              pa.array([c[0] for c in counts], pa.int64()), pa.array([c[1] for c in counts], pa.binary())],
             names=["row_key", "doc_id", "one", "two", "sketches", "grams", "counts"])
 
@@ -230,7 +231,10 @@ def pairs_across(members: DataFrame, labels: DataFrame, texts: DataFrame) -> Dat
 
 
 def near_duplicate_classes(docs: DataFrame, keyed_rows: bool = False) -> DataFrame:
-    """doc_id, class_id (smallest id of the class), class_size and, if ``keyed_rows``, row_key: one row per document."""
+    """doc_id, class_id (smallest id of the class) and class_size: one row per document.
+
+    With ``keyed_rows`` also row_key and ``kept``, true for one text of each class.
+    """
     key = ["row_key"] if keyed_rows else []
     keyed = keyed_bytes(docs)
     kind = keyed.schema["doc_id"].dataType.simpleString()
@@ -239,10 +243,13 @@ def near_duplicate_classes(docs: DataFrame, keyed_rows: bool = False) -> DataFra
     texts = stored(rows.groupBy("one", "two")
                    .agg(F.min("row_key").alias("node"), F.min_by(F.struct("sketches", "grams", "counts"), "row_key").alias("text"))
                    .select("one", "two", "node", "text.*"), "distinct-texts")
-    body = keyed.select("row_key", "body")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return stored(stored(pairs, "pairs").join(body.withColumnsRenamed({"row_key": "a", "body": "a_body"}), "a")
+        pairs = stored(pairs, "pairs")
+        compared = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
+        # Repeated rows share a key; one of them is enough.
+        body = stored(keyed.join(compared, "row_key", "left_semi").select("row_key", "body").dropDuplicates(["row_key"]), "compared")
+        return stored(pairs.join(body.withColumnsRenamed({"row_key": "a", "body": "a_body"}), "a")
                       .join(body.withColumnsRenamed({"row_key": "b", "body": "b_body"}), "b")
                       .select("a", "b", "a_body", "b_body").mapInArrow(_verify, "a long, b long"), "near-pairs")
 
@@ -257,8 +264,10 @@ def near_duplicate_classes(docs: DataFrame, keyed_rows: bool = False) -> DataFra
     members = (rows.select("doc_id", "one", "two", *key)
                .join(joined.select("one", "two", F.coalesce("component", "node").alias("component")), ["one", "two"]))
     members = stored(members.select("doc_id", "component", *key), "members")
-    classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return members.join(classes, "component").select("doc_id", "class_id", "class_size", *key)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *key))
+    classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"), first.alias("first"))
+    kept = [(F.col("row_key") == F.col("first.row_key")).alias("kept") for _ in key]
+    return join_lookup(members, classes, ["component"]).select("doc_id", "class_id", "class_size", *key, *kept)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ import base64
 import json
 import os
 import re
+import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -55,7 +56,7 @@ class WordTokens(dict):
         self.encoding = tiktoken.Encoding(TOKENIZER, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        ids = array("H", self.encoding.encode_ordinary(" " + word)).tobytes()
         if len(word) <= CACHED_CHARS:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -63,7 +64,7 @@ class WordTokens(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u2").tobytes()
 
     def ids(self, text: str) -> bytes:
         if _BROKEN_BEFORE_SPACE.search(text) or any(token in text for token in self.special):
@@ -75,26 +76,26 @@ class WordTokens(dict):
 _loaded: dict[str, WordTokens] = {}
 
 
-def _pieces(folder: str, capacity: int):
+def _pieces(folder: str, capacity: int, checksums: bool):
     """Cut each text's ids; runs once per worker process and keeps the word cache."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if folder not in _loaded:
             _loaded[folder] = WordTokens(folder)
-        words, end = _loaded[folder], np.array([END_ID], "<u4").tobytes()
+        words, end = _loaded[folder], np.array([END_ID], "<u2").tobytes()
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 out = []
                 for row, text in enumerate(batch.column("text").to_pylist()):
                     ids = (words.ids(text) if text else b"") + end
-                    first = (len(ids) // 4 - 1) % capacity + 1
-                    cuts = [0, *range(4 * first, len(ids) + 1, 4 * capacity)]
-                    out += [(row, piece, a // 4, (b - a) // 4, ids[a:b]) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                    first = (len(ids) // 2 - 1) % capacity + 1
+                    cuts = [0, *range(2 * first, len(ids) + 1, 2 * capacity)]
+                    out += [(row, piece, a // 2, (b - a) // 2, ids[a:b]) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 row, piece, start, length, ids = zip(*out)
+                ids = pa.array([zlib.crc32(np.frombuffer(i, "<u2").astype("<u4")) for i in ids], pa.int64()) if checksums else pa.array(ids, pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                     pa.array(length, pa.int64()), ids], names=["doc_id", "piece", "start", "length", "ids"])
     return emit
 
 
@@ -157,23 +158,33 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             .drop("block", "rank", "before", "slots", "slot"))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, checksums: bool = False) -> DataFrame:
     """doc_id, piece, start, length, ids: every document's ids, cut to fit; stored, so made only once.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers.
+    ``ids`` holds little-endian unsigned 16-bit numbers, which is all that the
+    vocabulary needs, or with ``checksums`` the CRC-32 of the ids in 32 bits.
     """
-    schema = (docs.select("doc_id").schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary"))
-    return stored(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_dir, capacity), schema), "pieces")
+    schema = docs.select("doc_id").schema.add("piece", "integer").add("start", "long").add("length", "long")
+    schema = schema.add("ids", "long" if checksums else "binary")
+    return stored(docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_dir, capacity, checksums), schema), "pieces")
+
+
+def _widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2").astype("<u4")
+        ends = np.concatenate([[0], np.cumsum(4 * batch.column("length").to_numpy())]).astype(np.int32)
+        at = batch.schema.get_field_index("ids")
+        yield batch.set_column(at, "ids", pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(ids)]))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024) -> DataFrame:
-    """All pieces with their ids and their place: ``sequence_id`` and ``offset``."""
-    return pack(token_pieces(docs, tokenizer_dir, capacity), capacity)
+    """All pieces with their ids, as little-endian unsigned 32-bit numbers, and their place: ``sequence_id`` and ``offset``."""
+    packed = pack(token_pieces(docs, tokenizer_dir, capacity), capacity)
+    return packed.mapInArrow(_widen, packed.schema)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents in sequences of at most 1024 tokens, with a checksum for each piece's ids."""
-    pieces = token_pieces(read(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    # Checksums are taken before packing, so that no ids are shuffled.
-    return (pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
+    pieces = token_pieces(read(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"], checksums=True)
+    return (pack(pieces.withColumnRenamed("ids", "ids_crc32"), 1024)
             .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))

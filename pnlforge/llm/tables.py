@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from pnlforge.session import stored
 
-__all__ = ["join_lookup", "keyed_bytes", "read", "row_key", "stored"]
+__all__ = ["join_lookup", "keyed_bytes", "read", "row_key", "set_aside", "stored"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns of these names renamed, and the names that give them back."""
+    back = {f"own {name}": name for name in names if name in docs.columns}
+    return docs.withColumnsRenamed({name: own for own, name in back.items()}), back
+
+
 def row_key() -> Column:
     """Stands for a row in joins: it is never null, and rows share it only if
     they agree in id and text, so null or repeated ids do no harm."""

@@ -8,8 +8,11 @@ import pytest
 from pnlforge.llm import near_dedup
 from pnlforge.llm.components import components
 from pnlforge.llm.near_dedup import aligns, near_duplicate_classes
+from pnlforge.llm.tables import stored
 from tests.llm.test_decontamination import plain_words
 
+SKETCHED = "row_key long, doc_id long, one long, two long, sketches array<long>, grams long, counts binary"
+
 
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
@@ -98,6 +101,23 @@ def test_odd_rows(make_docs):
     assert plain_words("Same, words") == ["same", "words"]
 
 
+def test_repeated_rows_are_compared_once(make_docs, monkeypatch):
+    compared = []
+    monkeypatch.setattr(near_dedup, "stored", lambda df, purpose: (compared.append(stored(df, purpose).count()) if purpose == "near-pairs" else None,
+                                                                  stored(df, purpose))[1])
+    words = [f"w{i}" for i in range(300)]
+    rows = [(None, " ".join(words))] * 30 + [(None, " ".join(words[:-1] + ["end"]))] * 30  # made-up near copies
+    got = near_duplicate_classes(make_docs(rows)).collect()
+    assert {r.class_size for r in got} == {60} and compared[0] == 1
+
+
+def test_texts_of_two_alternating_words_are_told_apart(make_docs):
+    turns = [i.bit_count() % 2 for i in range(1024)]
+    rows = [(1, " ".join("ab"[t] for t in turns)), (2, " ".join("ba"[t] for t in turns)), (3, "a b c d e f")]
+    keyed = near_dedup.keyed_bytes(make_docs(rows)).mapInArrow(near_dedup._sketch, SKETCHED)
+    assert keyed.select("one", "two").distinct().count() == 3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(200, 201)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -35,6 +35,20 @@ def test_other_text_under_the_id_of_a_copy_stays(spark):
         assert sorted((r.doc_id, r.text) for r in stage(spark, docs, "").collect()) == [(0, "one text"), (1, "another")]
 
 
+def test_one_row_of_repeated_rows_stays(spark):
+    rows = [(None, "one  text", "en", "s", 9), (None, "one text ", "en", "s", 9), (None, "another text", "en", "s", 12)] * 3 + [(4, "third", "en", "s", 5)] * 2
+    docs = spark.createDataFrame(rows, COLUMNS)
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        assert sorted(r.text.replace(" ", "") for r in stage(spark, docs, "").collect()) == ["anothertext", "onetext", "third"]
+
+
+def test_own_columns_survive(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", "en", "s", 10, 0.123, 7)], COLUMNS + ", score double, n_words long")
+    spark.createDataFrame([(1, "other")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in STAGES[:-1]:
+        assert [tuple(r) for r in stage(spark, docs, str(tmp_path)).collect()] == [(1, "some words", "en", "s", 10, 0.123, 7)]
+
+
 def test_empty_documents(spark, tmp_path):
     table = spark.createDataFrame([], COLUMNS)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
