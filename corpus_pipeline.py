@@ -1,9 +1,8 @@
 """Training corpus from raw documents: identify languages, remove copies and benchmark text, pack.
 
 Each stage takes the documents its predecessor kept and returns those it keeps,
-with the same columns; the last returns packed pieces of token ids.  Null ids
-can't be told apart, so the stages that remove copies keep documents without
-an id.  Rows that repeat a kept id stay with it.
+with the same columns; the last returns packed pieces of token ids.  Of copies
+one row stays, also when whole rows are repeated or have no id.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pnlforge.llm.exact_dedup import exact_duplicates
 from pnlforge.llm.language_id import UNDETERMINED, fit, predict
 from pnlforge.llm.near_dedup import near_duplicate_classes
 from pnlforge.llm.packing import pack_documents
-from pnlforge.llm.tables import read, row_key, stored
+from pnlforge.llm.tables import read, row_key, set_aside, stored
+from pnlforge.session import new_work_dir, scratch
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,25 +29,32 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     model = fit(docs)
     if not model[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    told = predict(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    own, back = set_aside(docs, "lang_pred", "score")
+    told = predict(own, model).where(F.col("lang_pred") != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*own.columns).withColumnsRenamed(back)
 
 
-def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """Documents but those in ``gone``, by id and text: an id may stand on several texts."""
-    gone = gone.select(F.col("doc_id").alias("gone_id"), F.col("row_key").alias("gone_key"))
-    found = (docs["doc_id"] == gone["gone_id"]) & (row_key() == gone["gone_key"])
-    return docs.join(gone, found, "left_anti")
+def one_of_each(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The kept documents; of rows that repeat a kept id and text, one.
+
+    ``judged`` has doc_id, row_key and kept for every row.  An id may stand on
+    several texts, and ids may be null, so rows are found by id and text.
+    """
+    rows = judged.groupBy(F.col("doc_id").alias("id"), F.col("row_key").alias("key")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    marked = stored(rows.where("not kept or n > 1"), "marked-rows")
+    found = docs["doc_id"].eqNullSafe(marked["id"]) & (row_key() == marked["key"])
+    repeated = docs.join(marked.where("kept"), found, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, found, "left_anti").unionByName(repeated)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the longest as written."""
-    return without_rows(docs, exact_duplicates(docs, keyed_rows=True).where("not kept"))
+    return one_of_each(docs, exact_duplicates(docs, keyed_rows=True))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies: the one with the smallest id."""
-    return without_rows(docs, near_duplicate_classes(docs, keyed_rows=True).where("doc_id != class_id"))
+    return one_of_each(docs, near_duplicate_classes(docs, keyed_rows=True))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,5 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the landed documents; each stage's result is stored before the next reads it."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        kept = new_work_dir(spark, name)
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return STAGES[-1][1](spark, docs, sf_dir)
