@@ -45,6 +45,8 @@ SHINGLE, SIMILAR = 5, 0.8
 SKETCHES, TAKEN = 16, 3
 #: Hash ranges in which a text's distinct k-mers are counted, and how many are added up for a first look.
 RANGES, FOLDED = 512, 4
+#: Keys of candidates that are broadcast at most, some 100 MB; more are joined by a shuffle.
+BROADCAST_KEYS = 4_000_000
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 2000
 _SEEDS = np.random.default_rng(8).integers(1, 2**63, SKETCHES, dtype=np.uint64)
@@ -246,7 +248,9 @@ def near_duplicate_classes(docs: DataFrame, keyed_rows: bool = False) -> DataFra
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
-        compared = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
+        compared = stored(pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct(), "compared-keys")
+        if compared.count() <= BROADCAST_KEYS:  # then the other texts are dropped where they are read
+            compared = F.broadcast(compared)
         # Repeated rows share a key; one of them is enough.
         body = stored(keyed.join(compared, "row_key", "left_semi").select("row_key", "body").dropDuplicates(["row_key"]), "compared")
         return stored(pairs.join(body.withColumnsRenamed({"row_key": "a", "body": "a_body"}), "a")
