@@ -9,13 +9,14 @@ landed day (``as_of``), so a job processes everything landed so far; pass
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge import BACKFILL_DAYS, VAT_RATE
 from pnlforge.operators import (
-    advertising, catalog, costs, fees, fetches, forecast, ledger, pnl, product_economics, reports,
+    advertising, catalog, costs, fees, fetches, forecast, ledger, planning, pnl, product_economics, reports,
     sketches, summary,
 )
 from pnlforge.plans import export, report_table
@@ -377,12 +378,51 @@ def daily_sales_forecast(spark: SparkSession, root: str, as_of=None,
     return forecast.daily_sales_forecast(day_sales_total(spark, root, run_date), train_end, horizon)
 
 
+def sku_demand_forecast(spark: SparkSession, root: str, as_of=None, horizon: int = 14) -> DataFrame:
+    """Units each product sells in the last ``horizon`` days, forecast from the days before them."""
+    last_day = _as_of(Landed(spark, root), as_of) - dt.timedelta(days=horizon + 1)
+    return forecast.sku_demand_forecast(_facts(spark, root, "sku", "net_units"), last_day, horizon)
+
+
 def fee_anomaly_flags(spark: SparkSession, root: str, as_of=None,
                       report: DataFrame | None = None) -> DataFrame:
     """Seller-days whose fees stray from the seller's own recent history."""
     return forecast.fee_anomaly_flags(_rolled_up(spark, root, as_of, report))
 
 
+def costs_by_article_code(spark: SparkSession, root: str) -> DataFrame:
+    """Unit costs of uncosted products, found through the seller's article codes."""
+    landed = Landed(spark, root)
+    return costs.costs_by_article_code(uncosted_sold_skus(spark, root), landed.ledger_lines, landed.cost_sheet)
+
+
+def repaired_product_profit(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """What products earn once unreadable SKUs, missing unit costs and misbooked storage fees are put right."""
+    landed = Landed(spark, root)
+    known = costs.mean_unit_cost(landed.cost_sheet).where("unit_cost is not null").select("tenant", "sku", "unit_cost")
+    coded = costs.article_code_costs(landed.ledger_lines, landed.cost_sheet).join(known, ["tenant", "sku"], "left_anti").drop("sheet_rows")
+    parts = pnl.pnl_parts(landed.replace(ledger_lines=ledger.with_recovered_skus(landed.ledger_lines)), _as_of(landed, as_of))
+    repaired = pnl.daily_pnl(replace(parts, unit_costs=known.unionByName(coded)), corrected=True)
+    return product_economics.repaired_product_profit(daily_pnl(spark, root, as_of), repaired, known, coded)
+
+
+def ad_sales_lift(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each product's sales on days with and without advertising."""
+    return advertising.ad_sales_lift(ad_spend_by_sku(spark, root), _facts(spark, root, "sku", "net_sales"),
+                                     loadable_days(spark, root, as_of))
+
+
+def expected_final_sales(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The latest dates' sales once late settlement lines are in."""
+    return planning.expected_final_sales(_facts(spark, root, "report_date", "net_sales"), loadable_days(spark, root, as_of))
+
+
+def restock_plan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How long each product's stock lasts and how many units to send."""
+    landed = Landed(spark, root)
+    return planning.restock_plan(_facts(spark, root, "sku", "net_units"), landed.stock_counts, landed.intake_charges, _as_of(landed, as_of))
+
+
 # --- analyses of the ledger facts -----------------------------------------------------
 
 def _facts(spark: SparkSession, root: str, *facts: str, keep: tuple[str, ...] = (), once: bool = True) -> DataFrame:

@@ -9,10 +9,11 @@ are unnested with generators; only the first day entry of each row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pnlforge.functions import BILLED_PAYMENT_TYPES, business_day, sum0
+from pnlforge.schemas import SUM_MONEY
 
 K = ["tenant", "load_day"]
 CAMPAIGN = K + ["advertId"]
@@ -224,3 +225,30 @@ def multi_day_stats_campaigns(stats: DataFrame) -> DataFrame:
         *CAMPAIGN, "entries", "first_date",
         F.coalesce("ignored_spend", F.lit(0).cast("decimal(38,4)")).alias("ignored_spend"),
     )
+
+
+def ad_sales_lift(spend_by_sku: DataFrame, facts: DataFrame, days: DataFrame) -> DataFrame:
+    """Each advertised product's mean sales on days with and without advertising.
+
+    Days count from the first processed one with a line of the product.  ``facts``
+    needs sku and net_sales; ``days`` lists the processed seller-days.
+    """
+    key, sku = ["tenant", "load_day"], ["tenant", "sku"]
+    # Days left in the period, this one included; a seller has one row a day.
+    left = days.select(*key, F.row_number().over(Window.partitionBy("tenant").orderBy(F.desc("load_day"))).cast("bigint").alias("days"))
+    sales = (facts.where("sku is not null").join(days.select(*key), key, "left_semi")
+             .groupBy(*key, "sku").agg(sum0("net_sales").alias("net_sales")))
+    sold = sales.groupBy(*sku).agg(F.min("load_day").alias("first_day"), F.sum("net_sales").alias("total"))
+    advertised = (
+        spend_by_sku.where("spend > 0").join(days.select(*key), key, "left_semi").join(sold, sku)
+        .where("load_day >= first_day").join(sales, [*key, "sku"], "left").groupBy(*sku, "first_day", "total")
+        .agg(F.count("*").alias("ad_days"), F.sum("spend").cast(SUM_MONEY).alias("spend"), sum0("net_sales").alias("ad_sales"))
+    )
+    per_ad_day = F.col("ad_sales").cast("double") / F.col("ad_days")
+    per_other_day = (F.col("total") - F.col("ad_sales")).cast("double") / F.col("other_days")
+    return (
+        advertised.join(left.withColumnRenamed("load_day", "first_day"), ["tenant", "first_day"])
+        .withColumn("other_days", F.col("days") - F.col("ad_days")).where("other_days > 0")
+        .select(*sku, "ad_days", "other_days", "spend", per_ad_day.alias("sales_per_ad_day"), per_other_day.alias("sales_per_other_day"),
+                ((per_ad_day - per_other_day) * F.col("ad_days")).alias("extra_sales"))
+    )

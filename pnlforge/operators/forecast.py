@@ -116,3 +116,21 @@ def fee_anomaly_flags(report: DataFrame, history_days: int = 28, min_history: in
          & F.coalesce(F.abs(F.col("z")) > threshold, F.abs(F.col("fees") - F.col("mean_fees")) > 0.005, F.lit(False)))
         .alias("flagged"),
     )
+
+
+def sku_demand_forecast(facts: DataFrame, last_day: dt.date, horizon: int = 14, recent: int = 28) -> DataFrame:
+    """Units each product will sell in the ``horizon`` days after ``last_day``.
+
+    Most products sell a few units at odd times, so their recent rate alone is
+    mostly chance.  It is averaged with the product's rate since its seller's
+    first day.  Products without any line in the ``recent`` days have no forecast.
+    ``facts`` needs sku and net_units.
+    """
+    known = facts.where(F.col("load_day") <= F.lit(last_day))
+    is_recent = F.col("load_day") > F.lit(last_day - dt.timedelta(days=recent))
+    started = known.groupBy("tenant").agg(F.min("load_day").alias("started"))
+    units = known.where("sku is not null").groupBy("tenant", "sku").agg(
+        F.sum("net_units").alias("units"), F.sum(F.when(is_recent, F.col("net_units"))).alias("recent_units"))
+    days = F.datediff(F.lit(last_day), "started") + 1
+    return units.where("recent_units is not null").join(started, "tenant").select(
+        "tenant", "sku", ((F.col("units") / days + F.col("recent_units") / recent) / 2 * horizon).alias("forecast"))

@@ -173,3 +173,10 @@ def recovered_line_skus(lines: DataFrame) -> DataFrame:
         .select("rrd_id", "tenant", "load_day", "barcode", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
                 F.when(F.col("candidates") == 1, F.col("only")).alias("recovered_sku"), "net_sales", "payable")
     )
+
+
+def with_recovered_skus(lines: DataFrame) -> DataFrame:
+    """Landed lines in which an unreadable SKU is replaced by the one that the barcode gives."""
+    found = recovered_line_skus(lines).where("recovered_sku is not null").select("rrd_id", "recovered_sku")
+    return (lines.join(found, "rrd_id", "left")
+            .withColumn("nm_id", F.coalesce(F.col("recovered_sku").cast("string"), "nm_id")).select(*lines.columns))

@@ -93,3 +93,18 @@ def profit_change_drivers(report: DataFrame) -> DataFrame:
              total(change, ~sold_now & ~sold_before).alias("other_effect"))
         .where("has_now and has_before").drop("has_now", "has_before")
     )
+
+
+def repaired_product_profit(reported: DataFrame, repaired: DataFrame, sheet_costs: DataFrame, code_costs: DataFrame) -> DataFrame:
+    """Each product's profit in the report and in a repaired one, and where its unit cost comes from."""
+    none, no_units = F.lit(0.0), F.lit(0).cast("bigint")
+    both = repaired.select("tenant", "sku", "net_units", none.alias("was"), F.col("profit_after_vat").alias("now")).unionByName(
+        reported.select("tenant", "sku", no_units.alias("net_units"), F.col("profit_after_vat").alias("was"), none.alias("now")))
+    sources = (sheet_costs.select("tenant", "sku", F.lit("sheet").alias("cost_source"))
+               .unionByName(code_costs.select("tenant", "sku", F.lit("article_code").alias("cost_source"))))
+    return (
+        both.groupBy("tenant", "sku").agg(lsum0("net_units").alias("net_units"), F.sum("was").alias("reported_profit"),
+                                          F.sum("now").alias("repaired_profit"))
+        .join(sources, ["tenant", "sku"], "left")
+        .select("tenant", "sku", "net_units", F.coalesce("cost_source", F.lit("none")).alias("cost_source"), "reported_profit", "repaired_profit")
+    )
