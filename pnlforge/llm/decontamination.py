@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge.llm.repeats import merged
-from pnlforge.llm.tables import read, set_aside, stored
+from pnlforge.llm.tables import read, set_aside, slices, stored
 
 #: Item text in one automaton, which takes some 160 bytes of a worker's memory for each character.
 BLOCK_CHARS = 2_000_000
@@ -128,7 +128,7 @@ def _mark(shared):
     """Adds one block's occurrences to ``spans`` (word positions) and ``item_ids``."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             table = {name: batch.column(name) for name in batch.schema.names}
             spans, items, sizes, hits = [], [], [], []
             for text, known, found in zip(*(table[c].to_pylist() for c in ("text", "spans", "item_ids"))):
@@ -172,7 +172,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = batch.column("text").to_pylist()
         for i, spans in enumerate(batch.column("spans").to_pylist()):
             if spans:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pnlforge.llm.tables import read
+from pnlforge.llm.tables import read, slices
 
 SAMPLE = 400
 BUCKETS = 1 << 16
@@ -89,7 +89,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarra
 def _predict(shared):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, table = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for rows, buckets, row in gram_buckets(texts):

@@ -39,7 +39,7 @@ from pnlforge.llm.decontamination import WORD_BYTES
 from pnlforge.llm.passage_dedup import word_codes
 from pnlforge.llm.repeats import bodies
 from pnlforge.llm.rolling import PrefixHashes, mix
-from pnlforge.llm.tables import join_lookup, keyed_bytes, read, stored
+from pnlforge.llm.tables import join_lookup, keyed_bytes, read, slices, stored
 
 SHINGLE, SIMILAR = 5, 0.8
 SKETCHES, TAKEN = 16, 3
@@ -86,7 +86,7 @@ def range_counts(distinct: np.ndarray) -> bytes:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         data, offsets = bodies(batch)
         contents, sketches, counts = [], [], []
         for i in range(len(batch)):
@@ -157,7 +157,7 @@ def near_copies(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 200):
         known: dict[int, np.ndarray] = {}
 
         def words(key: int, body: bytes) -> np.ndarray:

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge.session import stored
 
-__all__ = ["join_lookup", "keyed_bytes", "read", "row_key", "set_aside", "stored"]
+__all__ = ["join_lookup", "keyed_bytes", "read", "row_key", "set_aside", "slices", "stored"]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller pieces, so that fewer texts are held as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
     """``docs`` with columns of these names renamed, and the names that give them back."""
     back = {f"own {name}": name for name in names if name in docs.columns}
