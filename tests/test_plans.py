@@ -32,7 +32,7 @@ def test_plan_is_distributed(spark, sf01, name):
 
 
 def test_day_window_reaches_the_ledger_scan(spark, sf01):
-    plan = _plan(jobs.daily_pnl(spark, sf01))
+    plan = _plan(jobs.daily_sales_summary(spark, sf01))
     ledger_scans = [block for block in plan.split("\n\n") if "ledger_lines.parquet" in block]
     assert ledger_scans
     for block in ledger_scans:
