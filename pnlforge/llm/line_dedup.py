@@ -4,15 +4,18 @@ Lines are compared without surrounding white space and in lower case (ASCII
 only).  A line of at least ``min_chars`` code points found in ``min_docs``
 documents or more stays only in the document with the largest id.
 
-The index is a set of sorted runs of line hashes with the number of documents
-and the last one.  Each batch of documents adds a run; when a level holds
-``FANOUT`` runs they are merged into one of the next level, so an index that
-grows by daily batches is rewritten only a logarithmic number of times.  Only
-after the last batch is it known which lines enough documents share, and which
-document is their last; all lines are then joined with the merged runs once.
-
-Null or empty texts are one empty line.  A null id ranks before all others.
-Each row counts as a document.  Other columns are ignored.
+Documents arrive in batches, largest ids first, so the first holder of a line is
+the one that keeps it.  The index is a set of sorted runs: for each line hash the
+number of holders, the largest id, and the smallest and largest key of its rows.
+Each batch is merged with the runs.  That settles its own lines at once; a line
+that only now has enough holders also goes from its one earlier holder that was
+still undecided, which the runs name.  Lines that were settled before add nothing
+to the index; the others form the batch's own run.  When a level holds
+``FANOUT`` runs they are merged into one of the next level, so a growing index is
+rewritten only a logarithmic number of times.
+
+Ids are numbers.  Null or empty texts are one empty line.  A null id ranks before
+all others.  Each row counts as a document.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlforge.llm.tables import keyed_bytes, read, stored
+from pnlforge.llm.tables import join_lookup, keyed_bytes, read, stored
 
 FANOUT = 3
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -42,26 +45,48 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 class SortedRuns:
-    """Runs of (one, two, docs, last), levelled; a key may stand in several runs until they are merged."""
+    """Runs of (one, two, docs, last, low, high), levelled; a key may stand in several runs until they are merged."""
 
     def __init__(self) -> None:
         self.levels: list[list[DataFrame]] = []
 
-    def _merge(self, runs: list[DataFrame]) -> DataFrame:
-        return (reduce(DataFrame.unionByName, runs).groupBy("one", "two")
-                .agg(F.sum("docs").alias("docs"), F.max("last").alias("last")))
+    def entries(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
-    def add(self, lines: DataFrame, level: int = 0) -> None:
-        """Store a run, and merge its level when that is full."""
+    def add(self, run: DataFrame, level: int = 0) -> None:
+        """Take in a stored run, and merge its level when that is full."""
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(stored(lines.sortWithinPartitions("one", "two"), "line-run"))
+        self.levels[level].append(run)
         if len(self.levels[level]) == FANOUT:
             full, self.levels[level] = self.levels[level], []
-            self.add(self._merge(full), level + 1)
-
-    def merged(self) -> DataFrame:
-        return self._merge([run for level in self.levels for run in level])
+            merged = (reduce(DataFrame.unionByName, full).groupBy("one", "two")
+                      .agg(F.sum("docs").alias("docs"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high")))
+            self.add(stored(merged.sortWithinPartitions("one", "two"), "line-run"), level + 1)
+
+
+def _by_descending_id(docs: DataFrame, lines: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """The lines in about equal batches; all rows of an id are in the same one."""
+    places = [i / batches for i in range(1, batches)]
+    bounds = docs.select(F.percentile_approx("doc_id", places)).first()[0] if places else None
+    rest = F.lit(True)
+    for bound in sorted(set(bounds or []), reverse=True):
+        yield lines.where(rest & (F.col("doc_id") >= bound))
+        rest = (F.col("doc_id") < bound) | F.col("doc_id").isNull()
+    yield lines.where(rest)
+
+
+def _merge_batch(lines: DataFrame, runs: list[DataFrame]) -> DataFrame:
+    """For each line hash of a batch: its holders there (docs, low, high) and in the runs (before, ...)."""
+    none = F.lit(None).cast("long")
+    new = lines.select("one", "two", F.col("doc_id").alias("last"), F.lit(1).cast("long").alias("docs"), F.col("row_key").alias("low"),
+                       F.col("row_key").alias("high"), F.lit(0).cast("long").alias("before"), none.alias("low_before"), none.alias("high_before"))
+    known = [run.select("one", "two", "last", F.lit(0).cast("long").alias("docs"), none.alias("low"), none.alias("high"),
+                        F.col("docs").alias("before"), F.col("low").alias("low_before"), F.col("high").alias("high_before")) for run in runs]
+    return (reduce(DataFrame.unionByName, known, new).groupBy("one", "two")
+            .agg(F.max("last").alias("last"), *(F.sum(c).alias(c) for c in ("docs", "before")),
+                 *(F.min(c).alias(c) for c in ("low", "low_before")), *(F.max(c).alias(c) for c in ("high", "high_before")))
+            .where("docs > 0"))
 
 
 def _keys(min_chars: int):
@@ -96,19 +121,29 @@ def _strip(min_chars: int):
 
 
 def remove_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 4) -> DataFrame:
-    """One row per document: doc_id, n_lines, n_dropped and ``text`` without the shared lines."""
+    """One row per document: doc_id, n_lines, n_dropped and ``text`` without the shared lines.
+
+    ``min_docs`` is 2 or 3: the runs name no more than one undecided holder of a line.
+    """
+    if min_docs not in (2, 3):
+        raise ValueError("min_docs must be 2 or 3")
     keyed = keyed_bytes(docs)
     ids = docs.select("doc_id").schema
     lines = stored(keyed.mapInArrow(_keys(min_chars), f"row_key long, doc_id {ids[0].dataType.simpleString()}, one long, two long"),
                    "lines")
-    runs = SortedRuns()
-    for batch in range(batches):
-        runs.add(lines.where(F.pmod("row_key", F.lit(batches)) == batch).groupBy("one", "two")
-                 .agg(F.count("*").alias("docs"), F.max("doc_id").alias("last")))
-    shared = runs.merged().where(F.col("docs") >= min_docs)
-    gone = (lines.join(shared, ["one", "two"]).where(~F.col("doc_id").eqNullSafe(F.col("last")))
-            .groupBy("row_key").agg(F.collect_list(F.struct("one", "two")).alias("gone")))
-    return (keyed.join(gone, "row_key", "left")
+    runs, dropped = SortedRuns(), []
+    for batch in _by_descending_id(docs, lines, batches):
+        merged = stored(_merge_batch(batch, runs.entries()).sortWithinPartitions("one", "two"), "line-run")
+        runs.add(merged.where(F.col("before") < min_docs).select("one", "two", "docs", "last", "low", "high"))
+        shared = merged.where(F.col("docs") + F.col("before") >= min_docs)
+        dropped.append(join_lookup(batch, shared.select("one", "two", "last"), ["one", "two"]).select("row_key", "one", "two", "last"))
+        # Two earlier holders are the one that keeps the line and the undecided one; their ids tell them apart below.
+        dropped.append(shared.where((F.col("before") > 1) & (F.col("before") < min_docs))
+                       .select(F.explode(F.array("low_before", "high_before")).alias("row_key"), "one", "two", "last"))
+    gone = (reduce(DataFrame.unionByName, dropped).groupBy("row_key")
+            .agg(F.collect_set(F.struct("one", "two", "last")).alias("gone")))
+    elsewhere = F.filter("gone", lambda line: ~line["last"].eqNullSafe(F.col("doc_id")))
+    return (keyed.join(gone, "row_key", "left").select("doc_id", "body", elsewhere.alias("gone"))
             .mapInArrow(_strip(min_chars), ids.add("n_lines", "long").add("n_dropped", "long").add("text", "string")))
 
 

@@ -1,12 +1,13 @@
 """Exact duplicates, URL rules and shared lines against plain versions."""
 
+import random
 import re
 from collections import defaultdict
 
 import pytest
 
 from pnlforge.llm.exact_dedup import exact_duplicates
-from pnlforge.llm.line_dedup import remove_shared_lines
+from pnlforge.llm.line_dedup import remove_shared_lines, shared_lines
 from pnlforge.llm.url_rules import RULES, judge_urls
 from tests.llm.brute import sha
 
@@ -55,18 +56,44 @@ def test_no_rules_allow_everything(spark):
     assert judge_urls(pages.limit(0), spark.createDataFrame(RULES, RULE_SCHEMA)).count() == 0
 
 
+def without_shared_lines(rows, min_docs=3):
+    """Sorted (id, number of lines, kept text, digest) by the rule itself; each row counts as a document."""
+    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
+    rank = lambda i: -1 if i is None else i
+    holders = defaultdict(list)
+    for i, t in rows:
+        for line in {key(line) for line in (t or "").split("\n")}:
+            holders[line].append(rank(i))
+    stays = lambda i, line: len(key(line)) < 20 or len(holders[key(line)]) < min_docs or max(holders[key(line)]) == rank(i)
+    kept = [(rank(i), t or "", "\n".join(x for x in (t or "").split("\n") if stays(i, x))) for i, t in rows]
+    return sorted((i, t.count("\n") + 1, text) for i, t, text in kept)
+
+
+def stripped(docs, **options):
+    return sorted((-1 if r.doc_id is None else r.doc_id, r.n_lines, r.text) for r in remove_shared_lines(docs, **options).collect())
+
+
 def test_shared_lines(make_docs):
     shared, accent = "A line that Many documents hold", "é" * 19
     texts = [None, "", "\n", shared, f" {shared.lower()}\t\nown", f"x\n{shared}\n{shared}\r", accent * 1, f"{accent}\n", accent,
              f"{accent}é", f"y\n {accent}é", "twice only, twice only", "twice only, twice only", f"{accent}é\nend", f"{shared}\n{shared}"]
     rows = list(enumerate(texts))
-    holders = defaultdict(set)
-    key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
-    for i, t in rows:
-        for line in (t or "").split("\n"):
-            holders[key(line)].add(i)
-    stays = lambda i, line: len(key(line)) < 20 or len(holders[key(line)]) < 3 or max(holders[key(line)]) == i
-    want = {i: ((t or "").count("\n") + 1, "\n".join(x for x in (t or "").split("\n") if stays(i, x))) for i, t in rows}
-    got = {r.doc_id: (r.n_lines, r.text) for r in remove_shared_lines(make_docs(rows)).collect()}
-    assert got == want
+    assert stripped(make_docs(rows)) == without_shared_lines(rows)
     assert remove_shared_lines(make_docs([])).count() == 0
+
+
+@pytest.mark.parametrize("min_docs, batches", [(3, 1), (3, 9), (2, 5)])
+def test_shared_lines_met_in_several_batches(make_docs, min_docs, batches):
+    rng = random.Random(batches)
+    line = lambda: f"line number {int(rng.paretovariate(0.5)) % 90:03} of the corpus"
+    rows = [(rng.choice([None, *range(70)]), "\n".join(line() for _ in range(rng.randint(1, 6)))) for _ in range(80)]
+    rows += rows[:10]  # whole rows repeated
+    assert stripped(make_docs(rows), min_docs=min_docs, batches=batches) == without_shared_lines(rows, min_docs)
+
+
+def test_digest_of_kept_lines(make_docs, tmp_path):
+    rows = [(i, f"own {i}\nThis line stands in every document.") for i in range(5)] + [(9, None)]
+    make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(tuple(r) for r in shared_lines(make_docs(rows).sparkSession, str(tmp_path)).collect())
+    before = {i: (t or "").count("\n") + 1 for i, t in rows}
+    assert got == [(i, n, before[i] - (text.count("\n") + 1), sha(text)) for i, n, text in without_shared_lines(rows)]
