@@ -2,15 +2,17 @@
 
 The fixed forms are assignments to a telling name (``assign``), access keys
 (``access``) and long hexadecimal strings (``hex``).  Their values, and ordinary
-long tokens, are samples of a format.  For each, a prefix tree of character
-classes is built, and states whose continuations are statistically compatible
-are merged until a small probabilistic automaton is left.  Every long token is
-then scored: if a credential format explains it much better than ordinary
-tokens do, it is reported as ``format``, unless it overlaps a fixed form.
-
-The automata are learned from at most ``SAMPLE`` distinct values a kind, taken
-by hash; kinds with under ``FEWEST`` are skipped.  Null texts count as empty.
-Positions are code points.  Repeated rows get equal results.
+tokens, are samples of a format.  For each, a prefix tree of character classes is
+built, and states whose continuations are statistically compatible are merged
+until a small probabilistic automaton is left.  A tree of random characters says
+little about where values end, so their lengths are learned beside it.  Every token of at least ``TOKEN_CHARS`` characters is then scored: if
+a credential format explains it much better than ordinary tokens do, it is
+reported as ``format``, unless it overlaps a fixed form.
+
+The automata are learned from at most ``SAMPLE`` distinct values a kind, taken by
+hash from those of up to ``LONGEST`` characters.  A few examples are enough, as all
+probabilities are smoothed.  Null texts count as empty.  Positions are code
+points.  Repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -27,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pnlforge.llm.repeats import bodies
-from pnlforge.llm.tables import keyed_bytes, read
+from pnlforge.llm.rolling import mix
+from pnlforge.llm.tables import keyed_bytes, read, slices
 
 KINDS = ("assign", "access", "hex")
-SAMPLE, FEWEST, LONGEST = 400, 20, 80
-TOKEN_CHARS = 16
+SAMPLE, LONGEST = 400, 256
+TOKEN_CHARS = 6
 #: Natural log of how much likelier a credential format must make a token.
 MARGIN = 10.0
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -41,7 +44,9 @@ _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _HEX_BYTES = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", *"+/_.=-"]
 _CLASS_OF = bytes(next((i for i, c in enumerate(_CLASSES) if chr(b) in c), 255) for b in range(256))
-_TOKEN = np.frombuffer(_CLASS_OF, np.uint8) != 255
+_CLASS = np.frombuffer(_CLASS_OF, np.uint8)
+#: With fewer tokens left than this, the rest of each is scored on its own.
+_TOGETHER = 16
 
 
 def fixed_forms(body: bytes) -> list[tuple[int, int, int, str]]:
@@ -60,20 +65,31 @@ def fixed_forms(body: bytes) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def long_tokens(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(row, first byte, end) of runs of credential characters, within rows."""
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[:-1] = _TOKEN[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=np.int8(0)))
-    starts, ends = edges[::2], edges[1::2]
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and end of each run of credential characters that is long enough; runs end with their row."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _CLASS[data] != 255
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    starts = np.flatnonzero(inside[1:] & (border | ~inside[:-1]))
+    ends = np.flatnonzero(inside[:-1] & (border | ~inside[1:]))
     long = ends - starts >= TOKEN_CHARS
-    for start, end in zip(starts[long].tolist(), ends[long].tolist()):
-        row = int(np.searchsorted(offsets, start, side="right")) - 1
-        while start < end:  # a run of bytes may go on in the next rows
-            stop = min(end, int(offsets[row + 1]))
-            if stop - start >= TOKEN_CHARS:
-                yield row, start, stop
-            start, row = stop, row + 1
+    starts, ends = starts[long], ends[long]
+    return np.searchsorted(offsets, starts, side="right") - 1, starts, ends
+
+
+def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a batch's own rows, and where each row begins and ends in them."""
+    data, offsets = bodies(batch)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _places(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each token's length, beginning and end, by which tokens are sampled."""
+    out = (ends - starts).astype(np.uint64)
+    for i in range(TOKEN_CHARS):
+        out = mix(out * np.uint64(65599) + data[starts + i] * np.uint64(256) + data[ends - 1 - i])
+    return (out >> np.uint64(1)).astype(np.int64)
 
 
 class FormatAutomaton:
@@ -84,9 +100,10 @@ class FormatAutomaton:
         self.next: list[dict[int, int]] = [{}]
         self.used: list[dict[int, int]] = [{}]  # how often each class was taken
         self.ended = [0]
+        self.lengths = np.bincount([len(v) for v in values], minlength=1)
         for value in values:
             state = 0
-            for c in value[:LONGEST].translate(_CLASS_OF):
+            for c in value.translate(_CLASS_OF):
                 if c not in self.next[state]:
                     self.next[state][c] = len(self.next)
                     self.next.append({})
@@ -144,20 +161,47 @@ class FormatAutomaton:
         self.kept = kept
 
     def _score(self) -> None:
-        """Per state: log probability of a character of each class, and where it leads."""
+        """Per state and class: log probability of such a character, and the state it leads to."""
         number = {s: i for i, s in enumerate(self.kept)}
-        self.steps = []
-        for s in self.kept:
-            seen = self._seen(s) + len(_CLASSES)
-            self.steps.append([(math.log((self.used[s].get(c, 0) + 1) / seen / len(_CLASSES[c])), number[self.next[s].get(c, 0)])
-                               for c in range(len(_CLASSES))])
-
-    def likelihood(self, classes: bytes) -> float:
-        state, total = 0, 0.0
-        for c in classes:
-            chance, state = self.steps[state][c]
-            total += chance
-        return total
+        sizes = np.array([len(c) for c in _CLASSES])
+        used = np.array([[self.used[s].get(c, 0) for c in range(len(sizes))] for s in self.kept])
+        seen = np.array([self._seen(s) for s in self.kept])
+        self.chances = np.log((used + 1) / (seen[:, None] + len(sizes)) / sizes)
+        self.leads = np.array([[number[self.next[s].get(c, 0)] for c in range(len(sizes))] for s in self.kept])
+
+    def may_be_as_long(self, lengths: np.ndarray) -> np.ndarray:
+        """Whether lengths lie between those of the examples, or beyond them by no more than the mean gap between two."""
+        seen = np.flatnonzero(self.lengths)
+        gap = (seen[-1] - seen[0]) / max(1, self.lengths.sum() - 1)
+        return (lengths >= seen[0] - gap) & (lengths <= seen[-1] + gap)
+
+    def _length_scores(self, lengths: np.ndarray) -> np.ndarray:
+        """Log probability of each length; one that no example has counts as a part of one example, less if it is longer."""
+        known = np.where(lengths < len(self.lengths), self.lengths[np.minimum(lengths, len(self.lengths) - 1)], 0)
+        return np.log((known + 1 / (lengths * (lengths + 1.0))) / (self.lengths.sum() + 1))
+
+    def likelihoods(self, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Log probability of every token: of its length, and of its characters one after another."""
+        by = np.argsort(starts - ends, kind="stable")  # longest first
+        starts, lengths = starts[by], (ends - starts)[by]
+        total, state, at = self._length_scores(lengths), np.zeros(len(by), np.int64), 0
+        while (left := int(np.searchsorted(-lengths, -at))) >= _TOGETHER:
+            c = classes[starts[:left] + at]
+            total[:left] += self.chances[state[:left], c]
+            state[:left] = self.leads[state[:left], c]
+            at += 1
+        chances, leads = self.chances.tolist(), self.leads.tolist()
+        for i in range(left):
+            s = state[i]
+            for c in classes[starts[i] + at:starts[i] + lengths[i]].tobytes():
+                total[i] += chances[s][c]
+                s = leads[s][c]
+        out = np.empty(len(by))
+        out[by] = total
+        return out
+
+    def likelihood(self, value: bytes) -> float:
+        return float(self.likelihoods(_CLASS[np.frombuffer(value, np.uint8)], np.array([0]), np.array([len(value)]))[0])
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,49 +211,53 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def trim(kind: str) -> None:
         best[kind] = dict(heapq.nsmallest(SAMPLE, best[kind].items(), key=lambda e: (e[1], e[0])))
 
-    for batch in batches:
-        data, offsets = bodies(batch)
-        secret = set()
+    for batch in slices(batches):
+        data, offsets = _texts(batch)
+        secret = np.zeros(len(batch), bool)
         for row, body in enumerate(batch.column("body").to_pylist()):
             for _, kind, _, value in fixed_forms(body):
-                best[KINDS[kind]][value.encode()] = xxhash.xxh3_64_intdigest(value)
-                secret.add(row)
-        for row, start, end in long_tokens(data, offsets):
-            if row not in secret:
-                token = data[start:end].tobytes()
-                best["ordinary"][token] = xxhash.xxh3_64_intdigest(token)
-                if len(best["ordinary"]) > 50 * SAMPLE:
-                    trim("ordinary")
+                if len(value) <= LONGEST:
+                    best[KINDS[kind]][value.encode()] = xxhash.xxh3_64_intdigest(value) >> 1
+                secret[row] = True
+        row, start, end = tokens(data, offsets)
+        ordinary = ~secret[row] & (end - start <= LONGEST)
+        start, end = start[ordinary], end[ordinary]
+        place, first = np.unique(_places(data, start, end), return_index=True)
+        for p, i in zip(place[:SAMPLE].tolist(), first[:SAMPLE].tolist()):
+            best["ordinary"][data[start[i]:end[i]].tobytes()] = p
         for kind in best:
             trim(kind)
-    rows = [(kind, value, place >> 1) for kind in best for value, place in best[kind].items()]
+    rows = [(kind, value, place) for kind in best for value, place in best[kind].items()]
     yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.binary(), pa.int64()))],
                                      names=["kind", "value", "place"])
 
 
 def learn_formats(docs: DataFrame) -> dict[str, FormatAutomaton]:
-    """One automaton for each kind that has enough examples, and one for ordinary tokens."""
+    """One automaton for each kind that has examples, and one for ordinary tokens."""
     examples = keyed_bytes(docs).mapInArrow(_examples, "kind string, value binary, place long").distinct()
     first = F.row_number().over(Window.partitionBy("kind").orderBy("place", "value"))
     values: dict[str, list[bytes]] = {}
     for r in examples.withColumn("nth", first).where(F.col("nth") <= SAMPLE).orderBy("kind", "nth").collect():  # SAMPLE a kind
         values.setdefault(r.kind, []).append(bytes(r.value))
-    return {kind: FormatAutomaton(found) for kind, found in values.items() if len(found) >= FEWEST}
+    return {kind: FormatAutomaton(found) for kind, found in values.items()}
 
 
 def _scan(shared):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         formats = dict(shared.value)
-        ordinary = formats.pop("ordinary", None)
-        for batch in batches:
-            data, offsets = bodies(batch)
+        ordinary = formats.pop("ordinary", None) or FormatAutomaton([])
+        for batch in slices(batches):
+            data, offsets = _texts(batch)
             texts = batch.column("body").to_pylist()
             spans = [[(start, KINDS[kind], end) for start, kind, end, _ in fixed_forms(body)] for body in texts]
             fixed = [list(s) for s in spans]
-            for row, start, end in long_tokens(data, offsets) if ordinary and formats else ():
-                classes = data[start:end].tobytes().translate(_CLASS_OF)
-                if max(f.likelihood(classes) for f in formats.values()) - ordinary.likelihood(classes) < MARGIN:
-                    continue
+            rows, starts, ends = tokens(data, offsets)
+            classes = _CLASS[data]
+            usual = ordinary.likelihoods(classes, starts, ends) + MARGIN
+            likely = np.zeros(len(rows), bool)
+            for learned in formats.values():
+                likely |= learned.may_be_as_long(ends - starts) & (learned.likelihoods(classes, starts, ends) >= usual)
+            for row, start, end in zip(rows[likely].tolist(), starts[likely].tolist(), ends[likely].tolist()):
                 at = len(data[offsets[row]:start].tobytes().decode("utf-8", "replace"))
                 if not any(a < at + end - start and at < b for a, _, b in fixed[row]):
                     spans[row].append((at, "format", at + end - start))

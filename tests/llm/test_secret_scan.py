@@ -1,11 +1,13 @@
 """Credential spans.  All credentials here are random strings made up for the tests."""
 
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 
-from pnlforge.llm.secret_scan import FormatAutomaton, find_secrets, learn_formats
+from pnlforge.llm.secret_scan import _CLASS, _CLASSES, FormatAutomaton, find_secrets, learn_formats, tokens
 
 ASSIGN = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -53,4 +55,49 @@ def test_learned_formats_find_unnamed_credentials(make_docs, corpus):
 def test_merging_generalises_repetition():
     learned = FormatAutomaton([b"ab" * n for n in range(1, 40)] * 3)
     assert len(learned.kept) < 10
-    assert learned.likelihood(b"\x01" * 20) > learned.likelihood(b"\x00" * 20)
+    assert learned.likelihood(b"a" * 20) > learned.likelihood(b"0" * 20)
+
+
+def test_scores_of_many_tokens_equal_a_plain_walk():
+    rng = random.Random(2)
+    value = lambda: "".join(rng.choices("ab01XY-", k=rng.randint(6, 60))).encode()
+    learned, values = FormatAutomaton([value() for _ in range(50)]), [value() for _ in range(40)]
+    data = np.frombuffer(b" ".join(values), np.uint8)
+    _, starts, ends = tokens(data, np.array([0, len(data)]))
+    lengths = learned.lengths.tolist() + [0] * 60
+
+    def walk(value):
+        state, total = 0, math.log((lengths[len(value)] + 1 / len(value) / (len(value) + 1)) / 51)
+        for c in value:
+            kind = next(i for i, chars in enumerate(_CLASSES) if chr(c) in chars)
+            total, state = total + learned.chances[state][kind], learned.leads[state][kind]
+        return total
+
+    assert learned.likelihoods(_CLASS[data], starts, ends) == pytest.approx([walk(v) for v in values])
+
+
+def test_tokens_end_with_their_row():
+    rows = [b"", b"abcdef", b"ghijkl mno", b"", b"pqrstuv!wxyz", b"short"]
+    offsets = np.cumsum([0, *map(len, rows)])
+    data = np.frombuffer(b"".join(rows), np.uint8)
+    assert [(r, data[a:b].tobytes()) for r, a, b in zip(*tokens(data, offsets))] == [(1, b"abcdef"), (2, b"ghijkl"), (4, b"pqrstuv")]
+
+
+def test_five_examples_show_a_format_and_its_length(make_docs, corpus):
+    _, word, _ = corpus
+    rng = random.Random(6)
+    mixed = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=n))
+    rows = [(i, " ".join(word() for _ in range(40)) + (f" secret: {mixed(32)}" if i < 5 else "")) for i in range(60)]
+    formats = learn_formats(make_docs(rows))
+    tests = [(i, f"{word()} {mixed(32)} {word()}") for i in range(50)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_secrets(make_docs(tests), formats).collect()}
+    assert sum(got[i] == [("format", t.index(" ") + 1, t.index(" ") + 33)] for i, t in tests) >= 48
+
+
+def test_longer_texts_are_told_from_a_format(make_docs, corpus):
+    _, word, code = corpus
+    digits = lambda n: (code() + code()).upper()[:n]
+    rows = [(i, " ".join(word() for _ in range(40)) + (f" token={digits(40)}" if i < 5 else "")) for i in range(60)]
+    tests = [(i, f"{word()} {digits(40 if i % 2 else 64)}") for i in range(40)]
+    got = {r.doc_id: len(r.spans) for r in find_secrets(make_docs(tests), learn_formats(make_docs(rows))).collect()}
+    assert got == {i: i % 2 for i in range(40)}
