@@ -104,8 +104,8 @@ def run_emitter(sequences: Callable, width: int, gram: int) -> Callable:
     return emit
 
 
-def settle(keyed: DataFrame, sequences: Callable, width: int, gram: int) -> Settled:
-    """Decide every run that two hash counts can decide; see the module text.
+def count_runs(keyed: DataFrame, sequences: Callable, width: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Stored runs whose anchor occurs again, and how often each distinct one of them occurs (``n``), with one place.
 
     Anchors and stretches are counted with partial aggregation, so a passage in
     a third of all documents reaches the shuffle as one row per task.
@@ -116,11 +116,21 @@ def settle(keyed: DataFrame, sequences: Callable, width: int, gram: int) -> Sett
     stretches = stored(
         runs.groupBy("anchor", "stretch")
         .agg(F.sum("copies").alias("n"), F.min(F.struct("row_key", "lo", "windows", "at")).alias("run")), "stretches")
+    return runs, stretches
+
+
+def undecided(stretches: DataFrame) -> DataFrame:
+    """Runs that occur once as a whole, and those they must be compared with: all with such an anchor."""
+    anchors = stretches.where("n = 1").select("anchor").distinct()
+    return stretches.join(anchors, "anchor", "left_semi").select("anchor", "n", "run.*")
+
+
+def settle(keyed: DataFrame, sequences: Callable, width: int, gram: int) -> Settled:
+    """Decide every run that two hash counts can decide; see the module text."""
+    runs, stretches = count_runs(keyed, sequences, width, gram)
     repeated = (runs.join(stretches.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
                 .select("row_key", "lo", (F.col("lo") + F.col("windows") * F.col("copies") - 1).alias("last")))
-    undecided = stretches.where("n = 1").select("anchor").distinct()
-    compare = stretches.join(undecided, "anchor", "left_semi").select("anchor", "n", "run.*")
-    return Settled(repeated, compare)
+    return Settled(repeated, undecided(stretches))
 
 
 def cut(codes: np.ndarray, width: int, limit: int = CHUNK_SYMBOLS) -> Iterator[tuple[int, np.ndarray]]:

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from pnlforge.llm import suffix_dedup
-from pnlforge.llm.passage_dedup import remove_repeated_passages
+from pnlforge.llm.passage_dedup import compacted_paths, graph_pieces, remove_repeated_passages, repeated_passages, word_sequences
+from pnlforge.llm.repeats import count_runs
 from pnlforge.llm.suffix_dedup import remove_repeated_substrings
-from tests.llm.brute import runs, strip_windows
+from pnlforge.llm.tables import keyed_bytes
+from tests.llm.brute import runs, sha, strip_windows
 
 
 def made_up_texts(seed, count=60):
@@ -63,3 +65,45 @@ def test_repeated_rows_null_ids_and_empty_tables(make_docs):
         (0, 0), (0, 0), (1, len(long)), (1, len(long))]
     assert remove_repeated_passages(make_docs([])).count() == 0
     assert remove_repeated_substrings(make_docs([])).count() == 0
+
+
+def numbered(first, count):
+    return " ".join(map(str, range(first, first + count)))
+
+
+def test_unbranched_paths_are_compacted_whole(make_docs):
+    passage = numbered(0, 400)
+    keyed = keyed_bytes(make_docs([(1, passage), (2, f"{passage} end"), (3, f"start {passage}")]))
+    pieces = graph_pieces(*count_runs(keyed, word_sequences, 10, 4))
+    paths = compacted_paths(pieces).collect()
+    assert pieces.count() > 60
+    assert len(paths) <= 9 and max(p.windows for p in paths) > 350  # only the pieces at the ends differ between texts
+
+
+def test_paths_end_where_texts_part(make_docs):
+    rows = make_docs([(i, f"{numbered(0, 100)} {numbered(1000 * (1 + i % 2), 100)}") for i in range(4)])
+    paths = compacted_paths(graph_pieces(*count_runs(keyed_bytes(rows), word_sequences, 10, 4))).collect()
+    assert len({(p.lo, p.windows) for p in paths}) < len(paths)
+    assert all(sum(p.windows for p in paths if p.row_key == key) == 191 for key in {p.row_key for p in paths})
+
+
+def test_words_that_hash_alike_are_told_apart_by_their_text(make_docs):
+    """Two made-up words whose polynomial hashes modulo 2**64 are equal: a Thue-Morse sequence and its complement."""
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    rows = make_docs([(1, f"{numbered(0, 20)} {one} {numbered(20, 20)}"), (2, f"{numbered(0, 20)} {other} {numbered(20, 20)}")])
+    assert [r.n_removed for r in remove_repeated_passages(rows, 30).collect()] == [0, 0]
+
+
+def test_passages_of_texts_longer_than_one_chunk(make_docs):
+    rows = make_docs([(1, f"{numbered(0, 600_000)} {numbered(100, 50)}"), (2, numbered(524_270, 60))])
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(rows).collect()) == [(1, 600_050, 160), (2, 60, 60)]
+
+
+def test_returned_counts_and_digests(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
+    words = [(r.text or "").encode().split() for r in docs]
+    want = sorted((r.doc_id, len(w), sum(g), sha(b" ".join(x for x, f in zip(w, g) if not f)))
+                  for r, w, g in zip(docs, words, strip_windows(words, 35)))
+    got = repeated_passages(spark, f"{data_dir}/sf0.001").select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    assert sorted(map(tuple, got)) == want
