@@ -36,6 +36,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Whether Spark deletes a query's shuffle files when the query ends, not when its plan is garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app: str = "pnlforge",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -97,14 +100,23 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, hand_on: bool = False) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and return the written table.
 
     Later steps then start from files that outlive any executor, and read only
-    the columns they need.
+    the columns they need.  What the write shuffled is deleted once it is done, so
+    a job of many steps needs the disk of its largest one.  With ``hand_on`` the
+    table outlives the innermost ``scratch`` block and belongs to the one around it.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    if _scratch:
-        _scratch[-1].append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    owners = _scratch[:-1] if hand_on else _scratch
+    if owners:
+        owners[-1].append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
