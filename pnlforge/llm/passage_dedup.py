@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pnlforge.llm.repeats import CHUNK_SYMBOLS, bodies, by_row, count_runs, cut, merged, undecided, with_runs
 from pnlforge.llm.rolling import PrefixHashes, byte_codes
 from pnlforge.llm.tables import join_lookup, keyed_bytes, read, slices, stored
+from pnlforge.session import scratch
 
 ANCHOR_WORDS = 6
 #: Pieces and edges that make up this share of all are joined without gathering them.
@@ -185,10 +186,11 @@ def _strip(width: int):
 def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and ``text``, the kept words joined by a space."""
     keyed = keyed_bytes(docs)
-    runs, stretches = count_runs(keyed, word_sequences, width, max(1, min(ANCHOR_WORDS, width // 2)))
-    paths = compacted_paths(graph_pieces(runs, stretches)).withColumn("n", F.lit(1).cast("long"))
-    opened = undecided(stretches).select("row_key", "lo", "windows", F.lit(0).alias("copies"), "n")
-    ranges = by_row(verified(keyed, paths.unionByName(opened), width))
+    with scratch(docs.sparkSession):
+        runs, stretches = count_runs(keyed, word_sequences, width, max(1, min(ANCHOR_WORDS, width // 2)))
+        opened = undecided(stretches).select("row_key", "lo", "windows", F.lit(0).alias("copies"), "n")
+        paths = compacted_paths(graph_pieces(runs, stretches)).withColumn("n", F.lit(1).cast("long"))
+        ranges = stored(by_row(verified(keyed, paths.unionByName(opened), width)), "repeated-ranges", hand_on=True)
     return keyed.join(ranges, "row_key", "left").mapInArrow(
         _strip(width), docs.select("doc_id").schema.add("n_words", "long").add("n_removed", "long").add("text", "string"))
 

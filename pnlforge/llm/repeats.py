@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pnlforge.llm.rolling import PrefixHashes, mix, sliding_min
 from pnlforge.llm.tables import stored
+from pnlforge.session import scratch
 
 RUN_SCHEMA = "row_key long, lo int, windows int, at int, copies int, anchor long, stretch long"
 CHUNK_SYMBOLS = 1 << 18
@@ -110,9 +111,10 @@ def count_runs(keyed: DataFrame, sequences: Callable, width: int, gram: int) ->
     Anchors and stretches are counted with partial aggregation, so a passage in
     a third of all documents reaches the shuffle as one row per task.
     """
-    runs = stored(keyed.select("row_key", "body").mapInArrow(run_emitter(sequences, width, gram), RUN_SCHEMA), "runs")
-    again = (runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
-    runs = stored(runs.join(again, "anchor", "left_semi"), "shared-runs")
+    with scratch(keyed.sparkSession):
+        runs = stored(keyed.select("row_key", "body").mapInArrow(run_emitter(sequences, width, gram), RUN_SCHEMA), "runs")
+        again = (runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
+        runs = stored(runs.join(again, "anchor", "left_semi"), "shared-runs", hand_on=True)
     stretches = stored(
         runs.groupBy("anchor", "stretch")
         .agg(F.sum("copies").alias("n"), F.min(F.struct("row_key", "lo", "windows", "at")).alias("run")), "stretches")
