@@ -219,7 +219,7 @@ def multi_day_stats_campaigns(stats: DataFrame) -> DataFrame:
     )
     heads = multi.groupBy(*CAMPAIGN).agg(
         F.max(F.size("days")).cast("int").alias("entries"),
-        F.first(F.get(F.col("days"), 0)["date"]).alias("first_date"),
+        F.min(F.get(F.col("days"), 0)["date"]).alias("first_date"),
     )
     return heads.join(later, CAMPAIGN, "left").select(
         *CAMPAIGN, "entries", "first_date",
