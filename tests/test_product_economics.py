@@ -122,6 +122,15 @@ def test_changed_days_compare_rows_with_a_tolerance(spark):
     assert rows == {second: (12, pytest.approx(12.2)), third: (0, 0)}
 
 
+def test_only_days_that_are_not_equal_bit_by_bit_are_compared_row_by_row(spark):
+    same, moved, repeated = D(2024, 3, 1), D(2024, 3, 2), D(2024, 3, 3)
+    # A text moves to another column, and a repeated row becomes another repeated row.
+    stored = report_of(spark, sale(same, 1), sale(same, 1), sale(moved, 1, currency="x"), *[sale(repeated, 1, profit=5)] * 2)
+    current = report_of(spark, sale(same, 1), sale(same, 1), sale(moved, 1, subject="x"), *[sale(repeated, 1, profit=9)] * 2)
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(current.withColumn("is_stored", F.lit(False)))
+    assert {r.load_day for r in report_table._unequal_days(both).collect()} == {moved, repeated}
+
+
 def test_only_months_whose_days_changed_get_new_totals(spark, tmp_path):
     table = str(tmp_path / "report")
 
