@@ -38,3 +38,9 @@ def test_day_window_reaches_the_ledger_scan(spark, sf01):
     for block in ledger_scans:
         assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(load_day,", block)
         assert "brand_name" not in block and "office_name" not in block
+
+
+def test_report_rows_are_not_sorted_or_gathered_by_seller_day(spark, sf01):
+    plan = _plan(jobs.daily_pnl(spark, sf01))
+    assert "SortMergeJoin" not in plan
+    assert not re.search(r"hashpartitioning\(tenant#\d+, load_day#\d+, \d+\)", plan)
