@@ -44,3 +44,8 @@ def test_report_rows_are_not_sorted_or_gathered_by_seller_day(spark, sf01):
     plan = _plan(jobs.daily_pnl(spark, sf01))
     assert "SortMergeJoin" not in plan
     assert not re.search(r"hashpartitioning\(tenant#\d+, load_day#\d+, \d+\)", plan)
+
+
+def test_landed_lines_are_dealt_out_before_copies_are_removed(spark, sf01):
+    plan = _plan(jobs.daily_sales_summary(spark, sf01))
+    assert re.search(r"hashpartitioning\(rrd_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
