@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from pnlforge import jobs
 from pnlforge.operators.pnl import REPORT_HEADERS
-from pnlforge.plans.export import export_report_csv, read_report_csv
+from pnlforge.plans.export import export_report_csv, packed_days, read_report_csv
+from pnlforge.plans.report_table import report_schema
 
 
 def test_one_file_per_seller_with_bom_and_header(spark, data_dir, tmp_path):
@@ -45,3 +48,19 @@ def test_read_back_by_header_names(spark, tmp_path):
     row = rows[0]
     assert row.tenant == "shop" and row.sku == 101 and row.subject == "Шапки; зимние"
     assert float(row.net_sales) == 12.5 and str(row.report_date) == "2024-03-01"
+
+
+def test_large_sellers_are_written_in_order_from_small_packs(spark, tmp_path):
+    made = {"tenant": F.expr("concat('shop', id % 2)"), "load_day": F.expr("date_add(date'2024-03-01', int(id % 3))"),
+            "report_date": F.expr("date_add(date'2024-03-01', int(id % 3))"), "currency": F.lit("RUB"), "sku": F.expr("90000 - id")}
+    report = spark.range(90_000).select(*[
+        made.get(f.name, F.lit(None if f.name == "subject" else 0)).cast(f.dataType).alias(f.name) for f in report_schema()])
+    packs = packed_days(report).agg(F.sum(F.length("pack")), F.countDistinct("tenant", "load_day", "number"), F.count("*")).first()
+    assert packs[0] < 20 * 90_000  # a row takes over 300 bytes when it is sorted by itself
+    assert packs[1] == packs[2] > 6
+    export_report_csv(report, str(tmp_path / "export"))
+    for shop in (0, 1):
+        (file,) = (tmp_path / "export" / f"tenant=shop{shop}").glob("*.csv")
+        lines = [line.split(";") for line in file.read_text(encoding="utf-8-sig").splitlines()[1:]]
+        expected = sorted((f"2024-03-0{i % 3 + 1}", 90_000 - i) for i in range(90_000) if i % 2 == shop)
+        assert [(line[0], int(line[3])) for line in lines] == expected
